@@ -116,34 +116,39 @@ def array_sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def moving_average_trend(x: Column, kernel: int) -> Column:
-    """Centred moving mean of width ``kernel`` with edge replication."""
+def edge_padded(x: Column, kernel: int) -> Column:
+    """``x`` with its first value repeated (k-1)//2 times in front and its last after."""
     left = (kernel - 1) // 2
     right = kernel - 1 - left
-    n = F.size(x)
-    padded = F.concat(F.array_repeat(F.try_element_at(x, 1), left), x,
-                      F.array_repeat(F.try_element_at(x, -1), right))
+    return F.concat(F.array_repeat(F.try_element_at(x, F.lit(1)), left), x,
+                    F.array_repeat(F.try_element_at(x, F.lit(-1)), right))
+
+
+def moving_average_trend(padded: Column, n: Column, kernel: int) -> Column:
+    """Centred moving mean of width ``kernel`` over an ``edge_padded`` array of ``n`` values."""
     return F.transform(
         F.sequence(F.lit(1), n),
         lambda i: array_sum(F.slice(padded, i, kernel)) / F.lit(float(kernel)))
 
 
-def array_median(x: Column) -> Column:
-    """Exact median of a non-empty array: the middle value, or the two middle averaged."""
-    s = F.array_sort(x)
-    n = F.size(s)
-    mid = F.floor(n / 2).cast("int")
-    odd = F.try_element_at(s, mid + 1)
-    even = (F.try_element_at(s, F.greatest(mid, F.lit(1))) + F.try_element_at(s, mid + 1)) / 2.0
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
-
+def robust_scaled(grid: DataFrame, group: tuple = ()) -> DataFrame:
+    """Per series of a long grid: center, spread and the robust-scaled ``z`` array.
 
-def robust_scale(x: Column) -> tuple[Column, Column, Column]:
-    """center = median(x), spread = median(|x - center|) or 1 if 0, z = (x - center) / spread."""
-    center = array_median(x)
-    dev = array_median(F.transform(x, lambda v: F.abs(v - center)))
-    spread = F.when(dev == 0, F.lit(1.0)).otherwise(dev)
-    return center, spread, F.transform(x, lambda v: (v - center) / spread)
+    center = exact median of the series' grid values, spread = exact median of
+    |value - center| (1 when that is 0), z = (value - center) / spread in week
+    order.  Both medians are Spark aggregates over the (Store, Dept) groups,
+    which already share one partitioning, so no step shuffles again.
+    """
+    keys = [*group, *SERIES_KEY]
+    first = grid.groupBy(*keys).agg(
+        F.median("y").alias("center"),
+        F.array_sort(F.collect_list(F.struct("week_index", "y"))).alias("_w"))
+    dev = (grid.join(first.select(*keys, "center"), keys, "inner")
+           .groupBy(*keys).agg(F.median(F.abs(F.col("y") - F.col("center"))).alias("_dev")))
+    out = first.join(dev, keys, "inner").withColumn(
+        "spread", F.when(F.col("_dev") == 0, F.lit(1.0)).otherwise(F.col("_dev")))
+    z = F.transform(F.col("_w.y"), lambda v: (v - F.col("center")) / F.col("spread"))
+    return out.select(*keys, "center", "spread", z.alias("z"))
 
 
 def patches(z: Column, patch_len: int = 8, stride: int = 4) -> Column:
@@ -160,7 +165,8 @@ def dense_from_entries(entries: Column, n: int) -> Column:
     """A length-``n`` array from (k, v) entries, 0 where no entry has that k."""
     return F.transform(
         F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.coalesce(F.try_element_at(F.filter(entries, lambda e: e["k"] == i), 1)["v"],
+        lambda i: F.coalesce(F.try_element_at(F.filter(entries, lambda e: e["k"] == i),
+                                              F.lit(1))["v"],
                              F.lit(0.0)))
 
 

@@ -20,7 +20,7 @@ from ..functions.calendar import week_ending
 from ..functions.ids import series_id
 from ..operators.grid import (array_sum, bool_to_double, dense_from_entries, history_bounds,
                               long_grid, mean_abs_scale, moving_average_trend, patches,
-                              robust_scale, scale_array, series_arrays, window_ends,
+                              edge_padded, robust_scaled, scale_array, series_arrays, window_ends,
                               window_slices, with_cutoffs)
 from ..operators.holidays import holiday_arrays
 from ..spec import CELL_KEY, DEFAULT_DATES, HOLIDAY_WEIGHT, HORIZON, INPUT_LEN, SERIES_KEY, \
@@ -76,7 +76,8 @@ def grid_profile(spark: SparkSession, data_dir: str, input_len: int = INPUT_LEN,
     n_weeks = (F.floor(F.datediff(hi, lo) / 7).cast("int") + 1)
     idx = F.floor(F.datediff("Date", lo) / 7).cast("int")
     per = cells.groupBy(*SERIES_KEY).agg(F.collect_list(idx).alias("ix"), F.count(F.lit(1)).alias("n"))
-    ends = window_ends(n_weeks, input_len, horizon)
+    per = per.withColumn("T", n_weeks)
+    ends = window_ends(F.col("T"), input_len, horizon)
     per = per.select("n", F.size(F.filter(
         ends, lambda e: F.exists("ix", lambda i: (i >= e) & (i <= e + horizon - 1)))).alias("nw"))
     out = per.agg(F.count(F.lit(1)).alias("n_series"), F.sum("n").alias("n_obs"),
@@ -117,20 +118,25 @@ def scaled_history(spark: SparkSession, data_dir: str,
     return out.select("cutoff", *SERIES_KEY, "scale", "values", "observed")
 
 
-def holiday_weight_array(dates_col, calendar: DataFrame):
-    """Per-week calendar weight: 5 on a listed holiday Friday, else 1."""
-    h_all = holiday_arrays(calendar).select("h_all").scalar()
+def with_holiday_dates(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``h_all``: every calendar holiday date, one scalar array for all rows."""
+    return df.withColumn("h_all", holiday_arrays(calendar).select("h_all").scalar())
+
+
+def holiday_weight_array(dates_col):
+    """Per-week calendar weight: 5 on a listed holiday Friday, else 1 (needs ``h_all``)."""
     return F.transform(dates_col, lambda d: F.when(
-        F.coalesce(F.array_contains(h_all, d), F.lit(False)),
+        F.coalesce(F.array_contains(F.col("h_all"), d), F.lit(False)),
         F.lit(HOLIDAY_WEIGHT)).otherwise(F.lit(1.0)))
 
 
 def windows_of(arr: DataFrame, calendar: DataFrame, input_len: int = INPUT_LEN,
                horizon: int = HORIZON, keep=("cutoff",)) -> DataFrame:
     """Explode series arrays into (e, x, y, w) training windows with any weight."""
-    h = holiday_weight_array(F.col("dates"), calendar)
+    h = holiday_weight_array(F.col("dates"))
     o = bool_to_double(F.col("observed"))
-    base = arr.select(*keep, *SERIES_KEY, "values", o.alias("o"), h.alias("h"))
+    base = with_holiday_dates(arr, calendar).select(*keep, *SERIES_KEY, "values", o.alias("o"),
+                                                    h.alias("h"))
     ex = base.select("*", F.explode(window_ends(F.size("values"), input_len, horizon)).alias("e"))
     x, y, w = window_slices(F.col("values"), F.col("o"), F.col("h"), F.col("e"), input_len, horizon)
     out = ex.select(*keep, *SERIES_KEY, F.col("e").cast("int").alias("e"),
@@ -176,8 +182,9 @@ def trend_season_split(spark: SparkSession, data_dir: str, kernels=KERNELS,
     x = arr.select(*SERIES_KEY, scale_array(F.col("values"), F.col("scale")).alias("x"))
     parts = []
     for k in kernels:
-        t = moving_average_trend(F.col("x"), k)
-        parts.append(x.select(F.lit(k).alias("kernel"), *SERIES_KEY, t.alias("trend"), "x"))
+        padded = x.withColumn("_pad", edge_padded(F.col("x"), k))
+        t = moving_average_trend(F.col("_pad"), F.size("x"), k)
+        parts.append(padded.select(F.lit(k).alias("kernel"), *SERIES_KEY, t.alias("trend"), "x"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -185,30 +192,28 @@ def trend_season_split(spark: SparkSession, data_dir: str, kernels=KERNELS,
                       F.zip_with("x", "trend", lambda a, b: a - b).alias("season"))
 
 
-def last_weeks_arrays(inp: Inputs, n: int) -> DataFrame:
-    """Per series of the history: its last ``n`` grid weeks, unscaled."""
+def last_weeks_grid(inp: Inputs, n: int) -> DataFrame:
+    """Per series of the history: its last ``n`` grid weeks, unscaled, in long form."""
     h = inp.history
     _, hi = history_bounds(h)
     series = h.select(*SERIES_KEY).distinct()
-    grid = long_grid(h, series, F.date_sub(hi, 7 * (n - 1)), hi)
-    return series_arrays(grid)
+    return long_grid(h, series, F.date_sub(hi, 7 * (n - 1)), hi)
 
 
 def robust_window_scaling(spark: SparkSession, data_dir: str, n: int = 104,
                           dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
+    """Each series' last ``n`` weeks centred on their median, divided by their MAD."""
     inp = Inputs(spark, data_dir, dates)
-    center, spread, z = robust_scale(F.col("values"))
-    return last_weeks_arrays(inp, n).select(*SERIES_KEY, center.alias("center"),
-                                            spread.alias("spread"), z.alias("z"))
+    return robust_scaled(last_weeks_grid(inp, n))
 
 
 def window_patches(spark: SparkSession, data_dir: str, n: int = 104, patch_len: int = 8,
                    stride: int = 4, dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
+    """The robust-scaled context cut into overlapping patches (patch-attention tokens)."""
     inp = Inputs(spark, data_dir, dates)
-    _, _, z = robust_scale(F.col("values"))
-    p = patches(z, patch_len, stride)
-    return last_weeks_arrays(inp, n).select(*SERIES_KEY, p.alias("patches"),
-                                            F.size(p).cast("int").alias("n_patches"))
+    z = robust_scaled(last_weeks_grid(inp, n)).select(*SERIES_KEY, "z")
+    p = patches(F.col("z"), patch_len, stride)
+    return z.select(*SERIES_KEY, p.alias("patches"), F.size(p).cast("int").alias("n_patches"))
 
 
 def window_seasonal_naive_loss(spark: SparkSession, data_dir: str,
@@ -222,9 +227,9 @@ def window_seasonal_naive_loss(spark: SparkSession, data_dir: str,
     grid = long_grid(h, scales, lo, hi)
     arr = series_arrays(grid).join(scales, list(SERIES_KEY), "inner").withColumn(
         "values", scale_array(F.col("values"), F.col("scale")))
-    hw = holiday_weight_array(F.col("dates"), inp.holiday_weeks)
-    base = arr.select(*SERIES_KEY, "values", bool_to_double(F.col("observed")).alias("o"),
-                      hw.alias("h"))
+    hw = holiday_weight_array(F.col("dates"))
+    base = with_holiday_dates(arr, inp.holiday_weeks).select(
+        *SERIES_KEY, "values", bool_to_double(F.col("observed")).alias("o"), hw.alias("h"))
     ex = base.select("*", F.explode(window_ends(F.size("values"), input_len, horizon)).alias("e"))
     _, y, w = window_slices(F.col("values"), F.col("o"), F.col("h"), F.col("e"), input_len, horizon)
     p = F.slice(F.col("values"), F.col("e") - input_len + 1, horizon)
