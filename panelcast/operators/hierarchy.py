@@ -35,8 +35,12 @@ def department_shares(history: DataFrame) -> DataFrame:
 
 
 def allocate(rows: DataFrame, store_forecast: DataFrame, shares: DataFrame,
-             pred: str = "store_pred") -> DataFrame:
-    """Add ``share`` and ``yhat = store forecast * share``, 0 if either is missing."""
-    out = (rows.join(store_forecast.select("Store", "Date", pred), ["Store", "Date"], "left")
+             pred: str = "store_pred", by: tuple = ()) -> DataFrame:
+    """Add ``share`` and ``yhat = store forecast * share``, 0 if either is missing.
+
+    ``by`` columns (for instance a model setting) key several store forecasts.
+    """
+    keys = [*by, "Store", "Date"]
+    out = (rows.join(store_forecast.select(*keys, pred), keys, "left")
            .join(shares.select("Store", "Dept", "share"), list(SERIES_KEY), "left"))
     return out.withColumn("yhat", F.coalesce(F.col(pred) * F.col("share"), F.lit(0.0)))

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import apply_panel_conf
+from ..session import apply_panel_conf, ship_package
 from ..sources.history import clean_history, usable_cells, usable_rows
 from ..sources.tables import Tables
 from ..spec import DEFAULT_DATES, BacktestDates
@@ -22,6 +22,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str,
                  dates: BacktestDates = DEFAULT_DATES, fmt: str = "parquet"):
         apply_panel_conf(spark)
+        ship_package(spark)
         self.spark = spark
         self.tables = Tables(spark, data_dir, fmt)
         self.dates = dates

@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,30 @@ def build_session(master: str | None = None, app: str = "panelcast",
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Grouped-map and batch-map functions are pickled by reference; workers that
+    were not started with the package on their path receive it as a zip
+    through ``addPyFile``, Spark's standard way to distribute Python code.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    out = Path(tempfile.mkdtemp(prefix="panelcast-code-")) / "panelcast.zip"
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                z.write(f, Path("panelcast") / f.relative_to(pkg))
+    sc.addPyFile(str(out))
+    _SHIPPED.add(app)
+
+
 def apply_panel_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings of ``PANEL_CONF`` on an existing session."""
     for k, v in PANEL_CONF.items():
