@@ -42,9 +42,14 @@ def unusable_reason(df: DataFrame) -> Column:
 
 
 def usable_rows(raw: DataFrame) -> DataFrame:
-    """Rows with non-NULL (non-NaN) sales on a Friday."""
+    """Rows with non-NULL (non-NaN) sales on a Friday, keyed by a whole cell key.
+
+    The key test states what every later join infers anyway, so all readers of
+    the history share one scan and one reduction in the physical plan.
+    """
     df = normalise_sales(raw)
-    return df.filter(F.col("Weekly_Sales").isNotNull() & is_friday("Date"))
+    return df.filter(F.col("Weekly_Sales").isNotNull() & is_friday("Date")
+                     & F.col("Store").isNotNull() & F.col("Dept").isNotNull())
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
