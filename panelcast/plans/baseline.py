@@ -22,6 +22,7 @@ from ..operators.splits import dev_train, dev_valid, fold_table
 from ..sources.sinks import append_run_results, materialize, metric_records
 from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
+from .enrichment import requested_cells
 
 MODEL = "seasonal_naive"
 PARAMS = {"lag_days": 364, "fallback": "series,dept,store,global", "holiday_weight": 5.0}
@@ -130,15 +131,16 @@ def coverage_diagnostics(spark: SparkSession, data_dir: str,
 
     def summary(rows: DataFrame, fitted: DataFrame, scope: str) -> DataFrame:
         r = with_seasonal_lag(rows, fitted).withColumn("w", holiday_weight("IsHoliday"))
+        n = F.col("n_requested")
         return r.agg(
             F.lit(scope).alias("scope"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.try_divide(F.sum(F.when(F.col("IsHoliday"), F.col("w")).otherwise(0.0)),
-                         F.sum("w")).alias("holiday_weight_share"),
-            F.try_divide(F.count_if(F.col("lag_52").isNotNull()),
-                         F.count(F.lit(1)).cast("double")).alias("real_lag_share"))
-
-    valid = dev_valid(h, dates).select(*CELL_KEY, "IsHoliday")
-    scoring = inp.score_rows.repartition("Store", "Dept").select(*CELL_KEY, "IsHoliday")
+            F.sum(n).cast("bigint").alias("n_rows"),
+            F.try_divide(F.sum(F.when(F.col("IsHoliday"), F.col("w") * n).otherwise(0.0)),
+                         F.sum(F.col("w") * n)).alias("holiday_weight_share"),
+            F.try_divide(F.sum(F.when(F.col("lag_52").isNotNull(), n).otherwise(0)),
+                         F.sum(n).cast("double")).alias("real_lag_share"))
+
+    valid = dev_valid(h, dates).select(*CELL_KEY, "IsHoliday", F.lit(1).alias("n_requested"))
+    scoring = requested_cells(inp.score_rows)
     return summary(valid, dev_train(h, dates), "valid").unionByName(
         summary(scoring, h, "scoring"))

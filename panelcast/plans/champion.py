@@ -18,9 +18,10 @@ from ..operators.hierarchy import allocate, department_shares
 from ..operators.naive import fit_naive_state, score_naive
 from ..session import new_run_dir
 from ..sources.sinks import read_run_results, write_table
-from ..spec import CELL_KEY, DEFAULT_DATES, SERIES_KEY, BacktestDates
+from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from . import additive, baseline, neural, scoring, trees
 from .common import Inputs
+from .enrichment import back_to_rows, requested_cells
 
 FAMILIES = ("seasonal_naive", "store_additive", "decomposition_linear", "residual_stack",
             "boosted_trees")
@@ -63,7 +64,7 @@ def champion_predictions(inp: Inputs, family: str, config: str, run: str) -> Dat
     """Every requested row with ``p`` from the family refitted on all history."""
     spark = inp.spark
     h = inp.history
-    rows = inp.score_rows.repartition(*SERIES_KEY)
+    rows = requested_cells(inp.score_rows)
     if family == "seasonal_naive":
         scoring.save_state(fit_naive_state(h), f"{run}/state")
         return score_naive(rows, scoring.load_state(spark, f"{run}/state"))
@@ -84,7 +85,7 @@ def champion_predictions(inp: Inputs, family: str, config: str, run: str) -> Dat
         neural.save_network(inp, net, res.params, run)
         params = params_from_frame(spark.read.parquet(f"{run}/weights"))
         write_table(forecast(spark.read.parquet(f"{run}/context"), net, params), f"{run}/forecast")
-        ans = neural.answer_by_step(rows.select(*CELL_KEY).distinct(),
+        ans = neural.answer_by_step(rows.select(*CELL_KEY),
                                     spark.read.parquet(f"{run}/forecast"), F.lit(inp.dates.history_end))
         return rows.join(ans, list(CELL_KEY), "left").withColumn(
             "p", F.coalesce("yhat", F.lit(0.0)))
@@ -101,7 +102,8 @@ def champion_batch_scoring(spark: SparkSession, data_dir: str,
     if champ["model"] == "boosted_trees":
         return trees.boosted_tree_submission(spark, data_dir, dates=dates)
     scored = champion_predictions(inp, champ["model"], champ["config"], run)
-    out = scoring.finish_submission(spark, inp.score_rows, scored, run)
+    rows = back_to_rows(inp.score_rows, scored.select(*CELL_KEY, "p"))
+    out = scoring.finish_submission(spark, inp.score_rows, rows, run)
     pred = spark.read.parquet(f"{run}/predictions")
     hist = inp.history.groupBy("Date").agg((F.sum("Weekly_Sales") / 1e6).alias("total_millions"))
     fc = pred.groupBy("Date").agg((F.sum("Weekly_Sales") / 1e6).alias("total_millions"))

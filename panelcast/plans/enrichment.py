@@ -29,6 +29,27 @@ def scoring_cells(inp: Inputs) -> DataFrame:
     return inp.score_rows.select(*CELL_KEY).distinct().repartition(*SERIES_KEY)
 
 
+def requested_cells(score_rows: DataFrame) -> DataFrame:
+    """One row per requested cell with ``n_requested`` (its repeats) and IsHoliday.
+
+    Repeats are counted map-side before anything shuffles, so a cell requested
+    very many times costs one row; the result is partitioned by (Store, Dept)
+    like the clean history.
+    """
+    cells = score_rows.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("n_requested"),
+                                             F.bool_or("IsHoliday").alias("IsHoliday"))
+    return cells.repartition(*SERIES_KEY)
+
+
+def back_to_rows(score_rows: DataFrame, per_cell: DataFrame) -> DataFrame:
+    """Every requested row (repeats included) with its cell's columns.
+
+    An equi-join on the cell key; adaptive execution splits a skewed key.
+    """
+    cols = [c for c in per_cell.columns if c not in (*CELL_KEY, "IsHoliday", "n_requested")]
+    return score_rows.join(per_cell.select(*CELL_KEY, *cols), list(CELL_KEY), "left")
+
+
 def store_enrichment(spark: SparkSession, data_dir: str,
                      dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
     inp = Inputs(spark, data_dir, dates)

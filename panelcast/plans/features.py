@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..models.features import (fit_feature_state, load_feature_state, save_feature_state,
                                transform)
 from ..session import new_run_dir
-from ..spec import DEFAULT_DATES, SERIES_KEY, BacktestDates
+from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
+from .enrichment import back_to_rows, requested_cells
 
 
 def feature_state(inp: Inputs, history: DataFrame) -> dict[str, DataFrame]:
@@ -34,5 +35,5 @@ def build_scoring_features(spark: SparkSession, data_dir: str,
     run = new_run_dir(spark, "build_scoring_features")
     save_feature_state(feature_state(inp, inp.history), f"{run}/feature_state")
     state = load_feature_state(spark, f"{run}/feature_state")
-    rows = inp.score_rows.repartition(*SERIES_KEY)
-    return transform(rows, state, dates.origin)
+    cells = transform(requested_cells(inp.score_rows), state, dates.origin)
+    return back_to_rows(inp.score_rows.select(*CELL_KEY), cells)

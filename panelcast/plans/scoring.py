@@ -16,6 +16,7 @@ from ..session import new_run_dir
 from ..sources.sinks import write_submission, write_table
 from ..spec import DEFAULT_DATES, BacktestDates
 from .common import Inputs
+from .enrichment import back_to_rows, requested_cells
 
 
 class ScoringCheckError(RuntimeError):
@@ -65,14 +66,13 @@ def seasonal_naive_submission(spark: SparkSession, data_dir: str,
     save_state(fit_naive_state(inp.history), f"{run}/state")
     state = load_state(spark, f"{run}/state")
     requested = inp.score_rows
-    scored = score_naive(requested.repartition("Store", "Dept"), state)
-    return finish_submission(spark, requested, scored, run)
+    scored = score_naive(requested_cells(requested), state)
+    return finish_submission(spark, requested, back_to_rows(requested, scored), run)
 
 
 def scoring_predictions(inp: Inputs) -> DataFrame:
-    """Every requested row (repeats included) with the baseline prediction p."""
-    rows = inp.score_rows.repartition("Store", "Dept")
-    return seasonal_naive(rows, inp.history)
+    """Every requested cell with ``n_requested`` (its repeats) and the prediction p."""
+    return seasonal_naive(requested_cells(inp.score_rows), inp.history)
 
 
 def history_forecast_totals(spark: SparkSession, data_dir: str,
@@ -82,7 +82,8 @@ def history_forecast_totals(spark: SparkSession, data_dir: str,
     hist = inp.history.groupBy("Date").agg(
         (F.sum("Weekly_Sales") / 1e6).alias("total_millions"), F.count(F.lit(1)).alias("n_rows"))
     fc = scoring_predictions(inp).groupBy("Date").agg(
-        (F.sum("p") / 1e6).alias("total_millions"), F.count(F.lit(1)).alias("n_rows"))
+        (F.sum(F.col("p") * F.col("n_requested")) / 1e6).alias("total_millions"),
+        F.sum("n_requested").cast("bigint").alias("n_rows"))
     return (hist.select(F.lit("history").alias("kind"), "Date", "total_millions", "n_rows")
             .unionByName(fc.select(F.lit("forecast").alias("kind"), "Date", "total_millions",
                                    "n_rows")))
@@ -91,7 +92,9 @@ def history_forecast_totals(spark: SparkSession, data_dir: str,
 def prediction_summary(spark: SparkSession, data_dir: str,
                        dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
     pred = scoring_predictions(Inputs(spark, data_dir, dates))
-    return pred.agg(F.count(F.lit(1)).alias("n_rows"), F.min("p").alias("min_pred"),
-                    F.avg("p").alias("mean_pred"), F.max("p").alias("max_pred"),
-                    F.try_divide(F.count_if(F.col("p") < 0),
-                                 F.count(F.lit(1)).cast("double")).alias("negative_share"))
+    n = F.col("n_requested")
+    return pred.agg(F.sum(n).cast("bigint").alias("n_rows"), F.min("p").alias("min_pred"),
+                    F.try_divide(F.sum(F.col("p") * n), F.sum(n).cast("double")).alias("mean_pred"),
+                    F.max("p").alias("max_pred"),
+                    F.try_divide(F.sum(F.when(F.col("p") < 0, n).otherwise(0)),
+                                 F.sum(n).cast("double")).alias("negative_share"))

@@ -17,8 +17,9 @@ from ..models.features import FEATURE_COLS, fit_feature_state, load_feature_stat
 from ..operators.splits import dev_train, dev_valid
 from ..session import new_run_dir
 from ..sources.sinks import append_run_results, materialize, metric_records
-from ..spec import CELL_KEY, DEFAULT_DATES, SERIES_KEY, BacktestDates
+from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
+from .enrichment import back_to_rows, requested_cells
 from .scoring import finish_submission
 
 MODEL = "boosted_trees"
@@ -183,7 +184,8 @@ def boosted_tree_submission(spark: SparkSession, data_dir: str, params: trees.Tr
     trees.save(model, f"{run}/model")
     model = trees.load(f"{run}/model", params)
     requested = inp.score_rows
-    feats = transform(requested.repartition(*SERIES_KEY), state, dates.origin)
+    feats = transform(requested_cells(requested), state, dates.origin)
     scored = trees.predict(model, feats).withColumn("p", F.coalesce("yhat", F.lit(0.0)))
-    return finish_submission(spark, requested, scored, run)
+    return finish_submission(spark, requested, back_to_rows(requested, scored.select(*CELL_KEY, "p")),
+                             run)
 
