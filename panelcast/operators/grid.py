@@ -161,6 +161,46 @@ def patches(z: Column, patch_len: int = 8, stride: int = 4) -> Column:
         F.array().cast("array<array<double>>"))
 
 
+def array_median(arr: Column) -> Column:
+    """Exact median of a non-empty numeric array (mean of the two middle values)."""
+    s = F.array_sort(arr)
+    n = F.size(arr)
+    lower = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
+    upper = F.element_at(s, F.floor(n / 2).cast("int") + 1)
+    return (lower + upper) / 2
+
+
+# Median absolute deviation of a normal distribution per unit standard deviation.
+MAD_PER_STD = 0.6744897501960817
+
+
+def with_robust_stats(df: DataFrame, values: str) -> DataFrame:
+    """Add ``center`` (median of ``values``) and ``spread`` per row.
+
+    ``spread`` is the median absolute deviation from the center; where that
+    is 0 (more than half the values equal), the standard deviation times
+    MAD_PER_STD; where that is 0 too, 1.
+    """
+    x = F.col(values)
+    df = df.withColumn("center", array_median(x))
+    mad = array_median(F.transform(x, lambda v: F.abs(v - F.col("center"))))
+    mean = array_sum(x) / F.size(x)
+    std = F.sqrt(array_sum(F.transform(x, lambda v: (v - mean) * (v - mean))) / F.size(x))
+    spread = (F.when(mad > 0, mad).when(std > 0, std * F.lit(MAD_PER_STD))
+              .otherwise(F.lit(1.0)))
+    return df.withColumn("spread", spread)
+
+
+def robust_array(values: Column) -> Column:
+    """``values`` centred on ``center`` and divided by ``spread``."""
+    return F.transform(values, lambda v: (v - F.col("center")) / F.col("spread"))
+
+
+def left_padded(x: Column, length: int) -> Column:
+    """``x`` with zeros in front up to ``length`` values."""
+    return F.concat(F.array_repeat(F.lit(0.0), F.lit(length) - F.size(x)), x)
+
+
 def dense_from_entries(entries: Column, n: int) -> Column:
     """A length-``n`` array from (k, v) entries, 0 where no entry has that k."""
     return F.transform(

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ..functions.calendar import week_ending
 from ..functions.ids import series_id
 from ..operators.grid import (array_sum, bool_to_double, dense_from_entries, history_bounds,
-                              long_grid, mean_abs_scale, moving_average_trend, patches,
-                              edge_padded, robust_scaled, scale_array, series_arrays, window_ends,
-                              window_slices, with_cutoffs)
+                              left_padded, long_grid, mean_abs_scale, moving_average_trend,
+                              patches, edge_padded, robust_array, robust_scaled, scale_array,
+                              series_arrays, week_step, window_ends, window_slices,
+                              with_cutoffs, with_robust_stats)
 from ..operators.holidays import holiday_arrays
 from ..spec import CELL_KEY, DEFAULT_DATES, HOLIDAY_WEIGHT, HORIZON, INPUT_LEN, SERIES_KEY, \
     BacktestDates
@@ -216,6 +217,56 @@ def window_patches(spark: SparkSession, data_dir: str, n: int = 104, patch_len:
     return z.select(*SERIES_KEY, p.alias("patches"), F.size(p).cast("int").alias("n_patches"))
 
 
+def grid_values(inp: Inputs, cutoff: dt.date) -> DataFrame:
+    """Per series with history up to ``cutoff``: unscaled ``values`` for every
+    Friday from the series' own first week to the cutoff, 0 where a week is
+    absent.  Starting at the series' first week keeps weeks before a series
+    existed out of its windows."""
+    hc = inp.history.filter(F.col("Date") <= F.lit(cutoff))
+    first = hc.groupBy(*SERIES_KEY).agg(F.min("Date").alias("first"))
+    weeks = first.select(*SERIES_KEY, F.posexplode(
+        F.sequence(F.col("first"), F.lit(cutoff), week_step())).alias("week_index", "Date"))
+    cells = hc.select(*SERIES_KEY, "Date", F.col("Weekly_Sales").alias("y"))
+    grid = weeks.join(cells, [*SERIES_KEY, "Date"], "left").select(
+        *SERIES_KEY, F.col("week_index").cast("int").alias("week_index"), "Date",
+        F.coalesce("y", F.lit(0.0)).alias("y"), F.col("y").isNotNull().alias("observed"))
+    return series_arrays(grid).select(*SERIES_KEY, "values")
+
+
+def patch_windows(values: DataFrame, input_len: int = 104, horizon: int = HORIZON,
+                  min_weeks: int = 13) -> DataFrame:
+    """Training windows of the patch-attention network, one per series and end week.
+
+    A window ending at week e (1-based, e >= ``min_weeks``) takes up to
+    ``input_len`` weeks before and including e as input, zero-padded in front
+    when the series is shorter, and the ``horizon`` weeks after e as target.
+    Input and target are centred on the median of the real input weeks and
+    divided by their median absolute deviation; a median over only a few
+    weeks is no usable scale, hence ``min_weeks``.  Every target week counts
+    equally (w = 1): plain MAE.
+    """
+    n = F.size("values")
+    ends = F.when(n - horizon >= min_weeks, F.sequence(F.lit(min_weeks), n - horizon)).otherwise(
+        F.array().cast("array<int>"))
+    ex = values.select(*SERIES_KEY, "values", F.explode(ends).alias("e"))
+    m = F.least(F.col("e"), F.lit(input_len))
+    ex = with_robust_stats(ex.withColumn("_x", F.slice("values", F.col("e") - m + 1, m)), "_x")
+    return ex.select(*SERIES_KEY, F.col("e").cast("int").alias("e"),
+                     left_padded(robust_array(F.col("_x")), input_len).alias("x"),
+                     robust_array(F.slice("values", F.col("e") + 1, horizon)).alias("y"),
+                     F.array_repeat(F.lit(1.0), horizon).alias("w"), "center", "spread")
+
+
+def patch_contexts(values: DataFrame, input_len: int = 104) -> DataFrame:
+    """Per series: the robust-scaled last ``input_len`` weeks (zero-padded in front),
+    with the ``center`` and ``scale`` that turn forecasts back into sales."""
+    n = F.size("values")
+    m = F.least(n, F.lit(input_len))
+    ex = with_robust_stats(values.withColumn("_x", F.slice("values", n - m + 1, m)), "_x")
+    return ex.select(*SERIES_KEY, "center", F.col("spread").alias("scale"),
+                     left_padded(robust_array(F.col("_x")), input_len).alias("context"))
+
+
 def window_seasonal_naive_loss(spark: SparkSession, data_dir: str,
                                input_len: int = INPUT_LEN, horizon: int = HORIZON,
                                dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
