@@ -4,7 +4,8 @@ Selection runs the year-back backtest of every family cheap enough to run in
 one job (seasonal naive, per-store additive, decomposition-linear), each of
 which appends its score to the run-results table, then ranks the latest
 year-back score of every family found there (boosted trees too, when an
-earlier run logged them).  Batch scoring refits the champion on all history,
+earlier run logged them, and the residual-stack and patch-attention
+networks after their tuning jobs ran).  Batch scoring refits the champion on all history,
 saves its state, reloads it and scores every requested row.
 """
 
@@ -24,7 +25,7 @@ from .common import Inputs
 from .enrichment import back_to_rows, requested_cells
 
 FAMILIES = ("seasonal_naive", "store_additive", "decomposition_linear", "residual_stack",
-            "boosted_trees")
+            "patch_attention", "boosted_trees")
 
 
 def run_year_backs(spark: SparkSession, data_dir: str, dates: BacktestDates) -> None:
@@ -89,6 +90,11 @@ def champion_predictions(inp: Inputs, family: str, config: str, run: str) -> Dat
                                     spark.read.parquet(f"{run}/forecast"), F.lit(inp.dates.history_end))
         return rows.join(ans, list(CELL_KEY), "left").withColumn(
             "p", F.coalesce("yhat", F.lit(0.0)))
+    if family == "patch_attention":
+        fc = neural.patch_attention_final(inp, config, run)
+        ans = neural.answer_by_step(rows.select(*CELL_KEY), fc, F.lit(inp.dates.history_end))
+        return rows.join(ans, list(CELL_KEY), "left").withColumn(
+            "p", F.coalesce("yhat", F.lit(0.0)))
     raise ValueError(f"no batch scorer for {family}")
 
 
