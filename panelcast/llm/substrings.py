@@ -35,7 +35,7 @@ LENGTH = 50
 DOUBLINGS = 5
 PIECE = LENGTH - 2**DOUBLINGS + 1
 BLOCK_BYTES = 2 << 20
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 LAST_ID = 2**63 - 1
 
 
@@ -73,7 +73,7 @@ def suffix_order(text: np.ndarray, last: np.ndarray, wanted: np.ndarray) -> np.n
     smaller than any byte.  Equal strings of LENGTH bytes come out side by side.
     """
     n = len(text)
-    at = np.arange(n)
+    at = np.arange(n, dtype=np.int32 if n < 2**31 else np.int64)
     following = np.append(text[1:], 0)
     decided = (text != following) | last
     nearest = lambda mask: np.minimum.accumulate(np.where(mask, at, n - 1)[::-1])[::-1]
