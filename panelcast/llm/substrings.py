@@ -146,13 +146,22 @@ def least_documents(text: np.ndarray, size: np.ndarray, docs: np.ndarray) -> np.
 
 
 def pack(x: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(x).tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(x).tobytes())
 
 
 def unpack(x: bytes, kind) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(x), kind)
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, byte planes apart: the high bytes are nearly all zero."""
+    return pack(np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T)
+
+
+def unpack_keys(x: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(unpack(x, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
+
+
 # Rows of every step: what a block or part holds, by ``role``.
 ROWS = "role string, block long, part long, a binary, b binary, c binary"
 COLUMNS = ("role", "block", "part", "a", "b", "c")
@@ -246,15 +255,15 @@ def remove_repeated_strings(docs: DataFrame, with_text: bool = False) -> DataFra
                 i = i[np.lexsort((doc[i], key[i]))]
                 k, start = np.unique(key[i], return_index=True)
                 several = doc[i][start] != doc[i][np.append(start[1:], len(i)) - 1]
-                out.append(("key", block, p, k[~several].tobytes(), k[several].tobytes(), None))
+                out.append(("key", block, p, pack_keys(k[~several]), pack_keys(k[several]), None))
             yield from rows_table(out).to_batches()
             block += 1
 
     def shared(table: pa.Table) -> pa.Table:
         """Keys that several documents have, for each block that has them."""
         table = table.combine_chunks()
-        one = [np.frombuffer(x.as_py(), np.uint32) for x in table["a"]]
-        many = [np.frombuffer(x.as_py(), np.uint32) for x in table["b"]]
+        one = [unpack_keys(x.as_py()) for x in table["a"]]
+        many = [unpack_keys(x.as_py()) for x in table["b"]]
         key, n = np.unique(np.concatenate(one + many), return_counts=True)
         common = np.union1d(key[n > 1], np.concatenate(many))
         part, out = table["part"][0].as_py(), []
