@@ -33,7 +33,7 @@ SEPARATOR = "<|endoftext|>"
 JOINED = 512
 
 # Distinct pieces remembered by one Python worker (about 40 bytes each).
-KNOWN_PIECES = 2_000_000
+KNOWN_PIECES = 1_000_000
 
 
 @lru_cache(maxsize=4)

@@ -20,12 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .encoding import piece_encoder
 from .tables import corpus_table, stored
-from .text import slices
+from .text import SLICE_BYTES, slices
 
 BLOCK = 256
 CHUNK_IDS = 1 << 18
@@ -115,20 +116,30 @@ def decode_ids(book: Codebook, bits: bytes, checkpoints: bytes, n: int) -> np.nd
     return out.T.reshape(-1)[:n]
 
 
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Ids compressed with their bytes in planes; the high planes are nearly all zero."""
+    return zstandard.ZstdCompressor(level=1).compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_ids(x: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def token_rows(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "doc_id",
                text: str = "text") -> DataFrame:
-    """(key, n_tokens, ids): each document's ids and end id as 32-bit integers."""
+    """(key, n_tokens, ids): each document's ids and end id, packed by ``pack_ids``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = piece_encoder(tokenizer_path)
-        for batch, buf, offs in slices(batches, text):
+        for batch, buf, offs in slices(batches, text, SLICE_BYTES // 2):
             ids, count = enc.encode(buf, offs)
             end = np.cumsum(count)
-            ids = np.insert(ids, end, end_id).astype("<u4").tobytes()
-            edges = np.concatenate([[0], end + np.arange(1, len(end) + 1)]) * 4
+            ids = np.insert(ids, end, end_id)
+            edges = np.concatenate([[0], end + np.arange(1, len(end) + 1)])
             yield pa.record_batch({
                 key: batch.column(key), "n_tokens": pa.array(count + 1),
-                "ids": pa.array([ids[a:b] for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
+                "ids": pa.array([pack_ids(ids[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary())})
 
     return docs.select(key, text).mapInArrow(encode, f"{key} {docs.schema[key].dataType.simpleString()}, "
                                                      "n_tokens long, ids binary")
@@ -140,9 +151,10 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            got = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
-            total = np.pad(total, (0, max(0, len(got) - len(total))))
-            total[:len(got)] += got
+            for a in range(0, batch.num_rows, 256):
+                got = np.bincount(np.concatenate([unpack_ids(x.as_py()) for x in batch.column("ids")[a:a + 256]]))
+                total = np.pad(total, (0, max(0, len(got) - len(total))))
+                total[:len(got)] += got
         seen = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(seen), "n": pa.array(total[seen])})
 
@@ -163,9 +175,8 @@ def write_chunks(tokens: DataFrame, book: Codebook, key: str = "doc_id") -> Data
         shard, chunk, keys, parts, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:
-            counts = np.array([len(p) // 4 for p in parts], "<i8")
-            ids = np.frombuffer(b"".join(parts), "<u4")
-            bits, marks = encode_ids(book, ids)
+            counts = np.array([len(p) for p in parts], "<i8")
+            bits, marks = encode_ids(book, np.concatenate(parts))
             return pa.record_batch({
                 "shard": pa.array([shard], pa.int64()), "chunk": pa.array([chunk], pa.int64()),
                 "keys": pa.array([keys], pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64())),
@@ -174,8 +185,8 @@ def write_chunks(tokens: DataFrame, book: Codebook, key: str = "doc_id") -> Data
         for batch in batches:
             for k, ids in zip(batch.column(key).to_pylist(), batch.column("ids")):
                 keys.append(k)
-                parts.append(ids.as_py())
-                held += len(parts[-1]) // 4
+                parts.append(unpack_ids(ids.as_py()))
+                held += len(parts[-1])
                 if held >= CHUNK_IDS:
                     yield row()
                     chunk, keys, parts, held = chunk + 1, [], [], 0
