@@ -31,9 +31,10 @@ _STOP[list(b".,;:!?)")] = True
 # A piece that holds this is encoded on its own; others are joined by it.
 SEPARATOR = "<|endoftext|>"
 JOINED = 512
+CALL = 16
 
 # Distinct pieces remembered by one Python worker (about 40 bytes each).
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 800_000
 
 
 @lru_cache(maxsize=4)
@@ -67,7 +68,9 @@ class PieceEncoder:
         plain = [i for i, p in enumerate(pieces) if "<|" not in p] if mark is not None else []
         alone = sorted(set(range(len(pieces))) - set(plain)) if len(plain) < len(pieces) else []
         texts = [SEPARATOR.join(pieces[i] for i in plain[k:k + JOINED]) for k in range(0, len(plain), JOINED)]
-        got = [np.array(e.ids, np.uint32) for e in self.tok.encode_batch_fast(texts, add_special_tokens=False)]
+        # A few texts to a call: the library holds about 200 bytes for each token at hand.
+        got = [np.array(e.ids, np.uint32) for k in range(0, len(texts), CALL)
+               for e in self.tok.encode_batch_fast(texts[k:k + CALL], add_special_tokens=False)]
         size = np.zeros(len(pieces), np.int64)
         flat = []
         for k, ids in enumerate(got):

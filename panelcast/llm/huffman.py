@@ -132,7 +132,7 @@ def token_rows(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = piece_encoder(tokenizer_path)
-        for batch, buf, offs in slices(batches, text, SLICE_BYTES // 2):
+        for batch, buf, offs in slices(batches, text, SLICE_BYTES // 4):
             ids, count = enc.encode(buf, offs)
             end = np.cumsum(count)
             ids = np.insert(ids, end, end_id)

@@ -43,7 +43,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
     have = _POWERS.get(base)
     if have is None or len(have) < n:
-        size = -(-n // SLICE_BYTES) * SLICE_BYTES
+        size = -(-n // (1 << 20)) << 20
         step = np.full(size, base & (2**64 - 1), dtype=np.uint64)
         step[0] = 1
         have = _POWERS[base] = np.multiply.accumulate(step)
