@@ -34,7 +34,7 @@ JOINED = 512
 CALL = 16
 
 # Distinct pieces remembered by one Python worker (about 40 bytes each).
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 1_500_000
 
 
 @lru_cache(maxsize=4)
