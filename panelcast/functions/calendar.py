@@ -67,15 +67,6 @@ def holiday_weight(flag) -> Column:
     return F.when(_c(flag), F.lit(HOLIDAY_WEIGHT)).otherwise(F.lit(1.0))
 
 
-def fridays_between(lo, hi) -> Column:
-    """Array of every Friday in ``[lo, hi]`` (empty when none)."""
-    first = week_ending(lo)
-    return F.when(
-        first <= _c(hi),
-        F.sequence(first, _c(hi), F.expr("INTERVAL 7 DAYS")),
-    ).otherwise(F.array().cast("array<date>"))
-
-
 def n_fridays(lo, hi) -> Column:
     """Number of Fridays in ``[lo, hi]``."""
     first = week_ending(lo)

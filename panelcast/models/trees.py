@@ -97,7 +97,7 @@ def fit(train: DataFrame, params: TreeParams = TreeParams(), features=FEATURE_CO
         subsamplingRate=params.subsample, featureSubsetStrategy=str(params.feature_fraction),
         minInstancesPerNode=max(params.min_rows_per_leaf, int(params.min_weight_per_leaf)),
         minWeightFractionPerNode=0.0, maxBins=params.max_bins, seed=params.seed,
-        cacheNodeIds=True, checkpointInterval=10)
+        cacheNodeIds=False)
     pipe = Pipeline(stages=[_assembler(features), gbt]).fit(data)
     return TreeModel(params, features, pipeline=pipe)
 

@@ -208,7 +208,3 @@ def dense_from_entries(entries: Column, n: int) -> Column:
         lambda i: F.coalesce(F.try_element_at(F.filter(entries, lambda e: e["k"] == i),
                                               F.lit(1))["v"],
                              F.lit(0.0)))
-
-
-def days(d: dt.date | Column) -> Column:
-    return F.lit(d) if isinstance(d, dt.date) else d

@@ -18,8 +18,9 @@ from ..models.additive import (FORECAST_SCHEMA, SEARCH_GRID, AdditiveSetting, le
 from ..operators.hierarchy import allocate, department_shares, store_weekly_totals
 from ..operators.holidays import lead_windows
 from ..operators.splits import dev_train, dev_valid
+from ..operators.metrics import wmae_expr
 from ..session import new_run_dir
-from ..sources.sinks import append_run_results, materialize, metric_records, write_table
+from ..sources.sinks import append_run_results, materialize, metric_records, search_id, write_table
 from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
 
@@ -63,8 +64,7 @@ def year_back_search(inp: Inputs, settings=SEARCH_GRID, run: str | None = None):
     rows = rows.withColumn("setting", F.explode(F.array(*[F.lit(s.name) for s in settings])))
     pred = allocate(rows, fc.select("setting", "Store", "Date", "store_pred"), shares,
                     by=("setting",))
-    scores = pred.groupBy("setting").agg(
-        F.try_divide(F.sum(F.col("w") * F.abs(F.col("y") - F.col("yhat"))), F.sum("w")).alias("wmae"))
+    scores = pred.groupBy("setting").agg(wmae_expr().alias("wmae"))
     return scores, pred, shares
 
 
@@ -86,7 +86,8 @@ def store_additive_year_back(spark: SparkSession, data_dir: str,
         append_run_results(metric_records(scores.filter(F.col("setting") == s.name), MODEL,
                                           "year_back", s.name,
                                           {"changepoint_scale": s.changepoint_scale,
-                                           "yearly_order": s.yearly_order}))
+                                           "yearly_order": s.yearly_order}),
+                           search_id(run), data_dir)
     best = best_setting(scores)
     write_table(shares, f"{run}/shares")
     out = pred.filter(F.col("setting") == best.name).select(
@@ -114,7 +115,8 @@ def store_additive_final_forecast(spark: SparkSession, data_dir: str,
     inp = Inputs(spark, data_dir, dates)
     run = new_run_dir(spark, "store_additive_final_forecast")
     scores, _, _ = year_back_search(inp, run=run)
-    best = best_setting(materialize(scores, MODEL, "scores", run))
+    scores = materialize(scores, MODEL, "scores", run)
+    best = best_setting(scores)
     future = fridays(dates.score_start, dates.score_end)
     fc = store_forecasts(inp, inp.history, future, [best]).select("Store", "Date", "store_pred")
     write_table(fc, f"{run}/store_forecast")
@@ -129,6 +131,6 @@ def store_additive_final_forecast(spark: SparkSession, data_dir: str,
                                       "year_back_chosen", best.name,
                                       {"changepoint_scale": best.changepoint_scale,
                                        "yearly_order": best.yearly_order},
-                                      state_path=run))
+                                      state_path=run), search_id(run), data_dir)
     return fc
 

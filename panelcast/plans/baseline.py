@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import holiday_weight
 from ..operators.lag import shifted, with_seasonal_lag
-from ..operators.metrics import wmae
+from ..operators.metrics import wmae, wmae_expr
 from ..operators.naive import seasonal_naive
 from ..operators import splits
 from ..operators.splits import dev_train, dev_valid, fold_table
@@ -60,11 +60,12 @@ def seasonal_naive_year_back(spark: SparkSession, data_dir: str,
     pred = year_back_predictions(Inputs(spark, data_dir, dates))
     score = pred.agg(
         F.count(F.lit(1)).alias("n_valid"),
-        F.try_divide(F.sum(F.col("w") * F.abs(F.col("y") - F.col("p"))), F.sum("w")).alias("wmae"),
+        wmae_expr("y", "p", "w").alias("wmae"),
         F.try_divide(F.count_if("from_lag"), F.count(F.lit(1)).cast("double")).alias("real_lag_share"),
     )
     score = materialize(score, "seasonal_naive_year_back")
-    append_run_results(metric_records(score, MODEL, "year_back", "default", PARAMS))
+    append_run_results(metric_records(score, MODEL, "year_back", "default", PARAMS),
+                       data_set=data_dir)
     return score
 
 

@@ -34,11 +34,11 @@ def run_year_backs(spark: SparkSession, data_dir: str, dates: BacktestDates) ->
     neural.decomposition_kernel_search(spark, data_dir, dates=dates)
 
 
-def ranked_families(spark: SparkSession) -> DataFrame:
-    """Each family's best year-back score among its latest logged run."""
+def ranked_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family's best year-back score among its latest search over ``data_dir``."""
     rr = read_run_results(spark).filter(
         (F.col("split") == "year_back") & (F.col("metric") == "wmae") & F.col("model").isin(*FAMILIES)
-        & F.col("value").isNotNull())
+        & F.col("value").isNotNull() & (F.col("data_set") == data_dir))
     per_run = rr.withColumn("_t", F.max("logged_at").over(Window.partitionBy("model", "run_id")))
     newest = per_run.withColumn("_r", F.dense_rank().over(
         Window.partitionBy("model").orderBy(F.desc("_t"))))
@@ -57,7 +57,7 @@ def champion_selection(spark: SparkSession, data_dir: str,
     Inputs(spark, data_dir, dates)
     run_year_backs(spark, data_dir, dates)
     run = new_run_dir(spark, "champion_selection")
-    write_table(ranked_families(spark), f"{run}/ranking")
+    write_table(ranked_families(spark, data_dir), f"{run}/ranking")
     return spark.read.parquet(f"{run}/ranking")
 
 

@@ -233,17 +233,27 @@ def grid_values(inp: Inputs, cutoff: dt.date) -> DataFrame:
     return series_arrays(grid).select(*SERIES_KEY, "values")
 
 
+# With fewer real weeks than this, a spread may come out far too small by chance.
+SHORT_WEEKS = 13
+LEAST_SHARE = 0.1
+
+
+def guarded_spread(df: DataFrame, values: str, short_weeks: int) -> DataFrame:
+    """``df`` with a spread of at least a tenth of the center's size where ``values`` is short."""
+    least = F.when(F.size(values) < short_weeks, F.abs("center") * LEAST_SHARE).otherwise(0.0)
+    return df.withColumn("spread", F.greatest("spread", least))
+
+
 def patch_windows(values: DataFrame, input_len: int = 104, horizon: int = HORIZON,
-                  min_weeks: int = 13) -> DataFrame:
+                  min_weeks: int = 1, short_weeks: int = SHORT_WEEKS) -> DataFrame:
     """Training windows of the patch-attention network, one per series and end week.
 
     A window ending at week e (1-based, e >= ``min_weeks``) takes up to
     ``input_len`` weeks before and including e as input, zero-padded in front
     when the series is shorter, and the ``horizon`` weeks after e as target.
     Input and target are centred on the median of the real input weeks and
-    divided by their median absolute deviation; a median over only a few
-    weeks is no usable scale, hence ``min_weeks``.  Every target week counts
-    equally (w = 1): plain MAE.
+    divided by their median absolute deviation, which ``guarded_spread`` keeps
+    usable over few weeks.  Every target week counts equally (w = 1): plain MAE.
     """
     n = F.size("values")
     ends = F.when(n - horizon >= min_weeks, F.sequence(F.lit(min_weeks), n - horizon)).otherwise(
@@ -251,18 +261,21 @@ def patch_windows(values: DataFrame, input_len: int = 104, horizon: int = HORIZO
     ex = values.select(*SERIES_KEY, "values", F.explode(ends).alias("e"))
     m = F.least(F.col("e"), F.lit(input_len))
     ex = with_robust_stats(ex.withColumn("_x", F.slice("values", F.col("e") - m + 1, m)), "_x")
+    ex = guarded_spread(ex, "_x", short_weeks)
     return ex.select(*SERIES_KEY, F.col("e").cast("int").alias("e"),
                      left_padded(robust_array(F.col("_x")), input_len).alias("x"),
                      robust_array(F.slice("values", F.col("e") + 1, horizon)).alias("y"),
                      F.array_repeat(F.lit(1.0), horizon).alias("w"), "center", "spread")
 
 
-def patch_contexts(values: DataFrame, input_len: int = 104) -> DataFrame:
+def patch_contexts(values: DataFrame, input_len: int = 104,
+                   short_weeks: int = SHORT_WEEKS) -> DataFrame:
     """Per series: the robust-scaled last ``input_len`` weeks (zero-padded in front),
     with the ``center`` and ``scale`` that turn forecasts back into sales."""
     n = F.size("values")
     m = F.least(n, F.lit(input_len))
     ex = with_robust_stats(values.withColumn("_x", F.slice("values", n - m + 1, m)), "_x")
+    ex = guarded_spread(ex, "_x", short_weeks)
     return ex.select(*SERIES_KEY, "center", F.col("spread").alias("scale"),
                      left_padded(robust_array(F.col("_x")), input_len).alias("context"))
 

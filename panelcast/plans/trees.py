@@ -7,6 +7,8 @@ validation rows; scores are appended to the run-results table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from ..functions.calendar import holiday_weight
 from ..models import trees
 from ..models.features import FEATURE_COLS, fit_feature_state, load_feature_state, \
     save_feature_state, transform
+from ..operators.metrics import wmae_expr
 from ..operators.splits import dev_train, dev_valid
 from ..session import new_run_dir
-from ..sources.sinks import append_run_results, materialize, metric_records
+from ..sources.sinks import append_run_results, materialize, metric_records, search_id
 from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
 from .enrichment import back_to_rows, requested_cells
@@ -57,18 +60,17 @@ def fit_and_score(inp: Inputs, fitted: DataFrame, valid: DataFrame, params: tree
     """
     run = run or new_run_dir(inp.spark, "boosted_trees")
     train = feature_rows(inp, fitted, fitted, keep=("Weekly_Sales",))
-    train = materialize(train, "boosted_trees", f"train_{params.seed}_{id(params)}", run)
+    train = materialize(train, "boosted_trees", f"train_{uuid.uuid4().hex[:12]}", run)
     model = trees.fit(train, params, features)
     val = feature_rows(inp, fitted, valid, keep=("Weekly_Sales",))
     pred = trees.predict(model, val)
     return model, pred.select(*CELL_KEY, F.col("Weekly_Sales").alias("y"), "w",
-                              F.coalesce("yhat", F.lit(0.0)).alias("yhat"))
+                              "yhat")
 
 
 def score(pred: DataFrame) -> DataFrame:
     return pred.agg(F.count(F.lit(1)).alias("n_valid"),
-                    F.try_divide(F.sum(F.col("w") * F.abs(F.col("y") - F.col("yhat"))),
-                                 F.sum("w")).alias("wmae"))
+                    wmae_expr().alias("wmae"))
 
 
 def boosted_tree_year_back(spark: SparkSession, data_dir: str, params: trees.TreeParams = DEFAULT,
@@ -80,7 +82,7 @@ def boosted_tree_year_back(spark: SparkSession, data_dir: str, params: trees.Tre
     _, pred = fit_and_score(inp, dev_train(h, dates), dev_valid(h, dates), params, run=run)
     pred = materialize(pred, "boosted_tree_year_back", "predictions", run)
     append_run_results(metric_records(score(pred), MODEL, "year_back", "default",
-                                      params.as_dict()))
+                                      params.as_dict()), search_id(run), data_dir)
     return pred
 
 
@@ -124,8 +126,10 @@ def boosted_tree_feature_ablation(spark: SparkSession, data_dir: str,
                                     F.array(*[F.lit(x) for x in dropped]).cast("array<string>")
                                     .alias("dropped"), "wmae"))
     out = materialize(rows[0].unionByName(rows[1]), "boosted_tree_feature_ablation")
-    append_run_results(metric_records(out, MODEL, "year_back_ablation", "variant",
-                                      {"dropped": ",".join(weak)}))
+    for variant, dropped in (("all", []), ("ablated", weak)):
+        append_run_results(metric_records(out.filter(F.col("variant") == variant), MODEL,
+                                          "year_back_ablation", variant,
+                                          {"dropped": ",".join(dropped)}), data_set=data_dir)
     return out
 
 
@@ -142,7 +146,7 @@ def fold_search(inp: Inputs, grid: dict, job: str, loss_names: bool = False) ->
                 F.lit(config).alias("config"), F.lit(f.fold).alias("fold"),
                 F.lit(params.loss).alias("loss"), "wmae"), job, f"score_{config}_{f.fold}", run)
             append_run_results(metric_records(s, MODEL, f"fold_{f.fold}", str(config),
-                                              params.as_dict()))
+                                              params.as_dict()), search_id(run), inp.tables.data_dir)
             parts.append(s)
     out = parts[0]
     for p in parts[1:]:

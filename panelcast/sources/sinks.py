@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,7 @@ RUN_RESULTS = T.StructType([
     T.StructField("step", T.IntegerType()),
     T.StructField("value", T.DoubleType()),
     T.StructField("state_path", T.StringType()),
+    T.StructField("data_set", T.StringType()),
 ])
 
 
@@ -60,11 +62,13 @@ def params_map(params: dict):
     return F.create_map(*kv)
 
 
-def append_run_results(records: DataFrame, run_id: str | None = None) -> str:
+def append_run_results(records: DataFrame, run_id: str | None = None,
+                       data_set: str | None = None) -> str:
     """Append run records to the shared run-results table.
 
     ``records`` has columns model, split, config, params, metric, step, value
-    and optionally state_path.  Returns the run id written.
+    and optionally state_path.  All records of one search share a ``run_id``;
+    ``data_set`` names the folder that was read.  Returns the run id written.
     """
     spark = records.sparkSession
     run_id = run_id or uuid.uuid4().hex
@@ -77,7 +81,8 @@ def append_run_results(records: DataFrame, run_id: str | None = None) -> str:
         F.col("config").cast("string"),
         F.col("params").cast("map<string,string>"),
         F.col("metric").cast("string"), F.col("step").cast("int"),
-        F.col("value").cast("double"), F.col("state_path").cast("string"))
+        F.col("value").cast("double"), F.col("state_path").cast("string"),
+        F.lit(data_set).cast("string").alias("data_set"))
     out.write.mode("append").parquet(run_results_path(spark))
     return run_id
 
@@ -96,10 +101,22 @@ def metric_records(result: DataFrame, model: str, split: str, config: str,
 
 
 def read_run_results(spark: SparkSession) -> DataFrame:
+    return read_or_empty(spark, run_results_path(spark), RUN_RESULTS)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one if the path does not exist; other errors are raised."""
     try:
-        return spark.read.schema(RUN_RESULTS).parquet(run_results_path(spark))
-    except Exception:
-        return spark.createDataFrame([], RUN_RESULTS)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def search_id(run_dir: str) -> str:
+    """The run id that the records of a run folder share."""
+    return run_dir.rstrip("/").rsplit("/", 1)[-1]
 
 
 def write_submission(pred: DataFrame, path: str) -> str:

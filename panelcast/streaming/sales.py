@@ -16,7 +16,7 @@ batch id and a fresh attempt id:
 * ``quarantine``: unusable rows (NULL or NaN sales, non-Friday dates).
 
 Nothing is ever overwritten.  A batch replayed after a stop writes the same
-content again under a new attempt id; readers keep one attempt per batch id
+content again under a new attempt id; readers keep one completed attempt per batch id
 (the cell table is idempotent anyway: its reader takes the holding row per
 cell), so a restart neither loses nor double-counts rows.
 """
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.history import nan_to_null, unusable_reason
+from ..sources.sinks import read_or_empty
 from ..sources.tables import WEEKLY_SALES
 from ..spec import CELL_KEY
 
@@ -41,14 +42,10 @@ def holding():
 
 
 def _paths(out_dir: str) -> dict[str, str]:
-    return {k: f"{out_dir}/{k}" for k in ("cells", "deltas", "quarantine")}
+    return {k: f"{out_dir}/{k}" for k in ("cells", "deltas", "commits", "quarantine")}
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+_read = read_or_empty
 
 
 CELL_SCHEMA = ("Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday boolean, "
@@ -56,11 +53,13 @@ CELL_SCHEMA = ("Store bigint, Dept int, Date date, Weekly_Sales double, IsHolida
 DELTA_SCHEMA = "Date date, d_total double, d_cells bigint, batch_id bigint, attempt string"
 
 
-def one_attempt_per_batch(df: DataFrame) -> DataFrame:
-    """Keep, for each batch id, the rows of its first recorded attempt."""
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("_keep"))
-    return (df.join(F.broadcast(first), "batch_id")
-            .filter(F.col("attempt") == F.col("_keep")).drop("_keep"))
+COMMIT_SCHEMA = "batch_id bigint, attempt string"
+
+
+def one_attempt_per_batch(df: DataFrame, commits: DataFrame) -> DataFrame:
+    """Keep, for each batch id, the rows of one completed attempt."""
+    done = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(done, ["batch_id", "attempt"], "left_semi")
 
 
 def holding_rows(cells: DataFrame) -> DataFrame:
@@ -88,6 +87,8 @@ def _write_batch(out_dir: str):
                      F.count_if(F.col("o.Weekly_Sales").isNull()).alias("d_cells")))
         changed.select("*", *tag).write.mode("append").partitionBy("Date").parquet(paths["cells"])
         delta.select("Date", "d_total", "d_cells", *tag).write.mode("append").parquet(paths["deltas"])
+        # Written last: only attempts listed here are complete.
+        spark.range(1).select(*tag).write.mode("append").parquet(paths["commits"])
         changed.unpersist()
 
     return handle
@@ -101,6 +102,9 @@ def start_sales_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
     query (a plain append to Spark's exactly-once file sink).  Both process
     what is available and stop (``availableNow``).
     """
+    # One state row per cell outgrows the heap; this store keeps them on disk.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(WEEKLY_SALES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -132,7 +136,9 @@ def current_history(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def current_weekly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Chain totals per week from the recorded deltas (one attempt per batch)."""
-    deltas = one_attempt_per_batch(_read(spark, _paths(out_dir)["deltas"], DELTA_SCHEMA))
+    paths = _paths(out_dir)
+    deltas = one_attempt_per_batch(_read(spark, paths["deltas"], DELTA_SCHEMA),
+                                   _read(spark, paths["commits"], COMMIT_SCHEMA))
     return (deltas.groupBy("Date").agg(F.sum("d_total").alias("total"),
                                        F.sum("d_cells").cast("bigint").alias("n_cells"))
             .filter(F.col("n_cells") > 0))

@@ -70,7 +70,7 @@ def test_patch_windows_match_a_direct_build(spark):
     df = spark.createDataFrame([(s, d, v) for (s, d), v in series.items()],
                                "Store bigint, Dept int, values array<double>")
     got = {(r["Store"], r["Dept"], r["e"]): r for r in
-           patch_windows(df, input_len=L, horizon=H, min_weeks=m).collect()}
+           patch_windows(df, input_len=L, horizon=H, min_weeks=m, short_weeks=0).collect()}
     want = {}
     for (s, d), v in series.items():
         for e in range(m, len(v) - H + 1):
@@ -90,7 +90,7 @@ def test_patch_windows_match_a_direct_build(spark):
 def test_patch_contexts_take_the_last_weeks(spark):
     df = spark.createDataFrame([(1, 1, [1.0, 2.0, 3.0, 10.0, 20.0]), (1, 2, [7.0, 9.0])],
                                "Store bigint, Dept int, values array<double>")
-    got = {r["Dept"]: r for r in patch_contexts(df, input_len=3).collect()}
+    got = {r["Dept"]: r for r in patch_contexts(df, input_len=3, short_weeks=0).collect()}
     c, sp = _robust([3.0, 10.0, 20.0])
     assert np.allclose(got[1]["context"], [(3 - c) / sp, (10 - c) / sp, (20 - c) / sp])
     c, sp = _robust([7.0, 9.0])
@@ -124,3 +124,10 @@ def test_patch_attention_training_lowers_loss(spark):
     net = PatchAttention(patch_len=4, stride=2, hidden=16, n_heads=2, input_len=12, horizon=4)
     res = train_global(df.repartition(2, "id"), net, epochs=6, batch_size=32, lr=3e-3)
     assert res.losses[-1] < 0.6 * res.losses[0]
+
+
+def test_short_series_give_windows_with_a_usable_spread(spark):
+    df = spark.createDataFrame([(1, 1, [100.0, 101.0, 130.0])], "Store bigint, Dept int, values array<double>")
+    rows = patch_windows(df, input_len=6, horizon=1).orderBy("e").collect()
+    assert [r["e"] for r in rows] == [1, 2]
+    assert rows[0]["spread"] == 10.0 and math.isclose(rows[1]["spread"], 10.05)

@@ -192,3 +192,33 @@ def test_patches_layout(spark):
     df = spark.createDataFrame([([float(i) for i in range(104)],)], "z array<double>")
     p = df.select(G.patches(F.col("z"), 8, 4).alias("p")).first().p
     assert len(p) == 25 and p[1] == [float(i) for i in range(4, 12)] and p[-1][-1] == 103.0
+
+
+def test_ranking_takes_the_best_of_the_newest_search_over_the_same_data(spark):
+    from panelcast.plans.champion import ranked_families
+    from panelcast.sources.sinks import append_run_results, metric_records
+
+    def log(value, config, run, data):
+        append_run_results(metric_records(spark.createDataFrame([(value,)], "wmae double"), "decomposition_linear",
+                                          "year_back", config, {}), run, data)
+
+    log(0.5, "old", "r0", "here")
+    for value, config in ((1.0, "first"), (2.0, "second"), (3.0, "third")):
+        log(value, config, "r1", "here")
+    log(0.1, "elsewhere", "r2", "there")
+    got = [r for r in ranked_families(spark, "here").collect() if r["model"] == "decomposition_linear"]
+    assert [(r["config"], r["wmae"]) for r in got] == [("first", 1.0)]
+
+
+def test_training_partitions_follow_from_the_data():
+    from panelcast.plans.neural import WINDOWS_PER_PARTITION, training_partitions
+    assert [training_partitions(n) for n in (0, 1, WINDOWS_PER_PARTITION, 5 * WINDOWS_PER_PARTITION + 1)] == [1, 1, 1, 6]
+
+
+def test_weekly_totals_ignore_unfinished_attempts(spark):
+    from panelcast.streaming.sales import one_attempt_per_batch
+    deltas = spark.createDataFrame([(1, "a", 5.0), (1, "b", 7.0), (2, "c", 1.0), (2, "d", 1.0)],
+                                   "batch_id bigint, attempt string, d_total double")
+    commits = spark.createDataFrame([(1, "b"), (2, "c"), (2, "d")], "batch_id bigint, attempt string")
+    kept = one_attempt_per_batch(deltas, commits).orderBy("batch_id").collect()
+    assert [(r["attempt"], r["d_total"]) for r in kept] == [("b", 7.0), ("c", 1.0)]
