@@ -66,8 +66,14 @@ def column_bytes(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches so that each holds at most ``limit`` text bytes, or a single row."""
+    """Cut batches so that each holds at most ``limit`` text bytes, or a single row.
+
+    Arrow keeps the memory of finished batches for later ones; it is given back
+    here, as a worker process shares its executor's memory with others.
+    """
+    pool = pa.default_memory_pool()
     for batch in batches:
+        pool.release_unused()
         buf, offs = column_bytes(batch.column(column))
         row, n = 0, batch.num_rows
         while row < n:
