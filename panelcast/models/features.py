@@ -36,7 +36,7 @@ from ..operators.covariates import store_side_table
 from ..operators.holidays import (HOLIDAY_NAMES, drop_holiday_arrays, holiday_flag,
                                   weeks_to_nearest, with_holiday_arrays)
 from ..operators.statistics import roll_up_mean
-from ..spec import CELL_KEY, MARKDOWN_COLS, SEASON_DAYS, SERIES_KEY
+from ..spec import CELL_KEY, MARKDOWN_COLS, SERIES_KEY
 
 FEATURE_COLS = (
     "Store", "Dept", "Type", "Size", "IsHoliday",
@@ -50,6 +50,16 @@ FEATURE_COLS = (
     "lag_52", "lag_52_missing",
 )
 
+MARKDOWN_FEATURES = (*MARKDOWN_COLS, "md_total", "has_markdown")
+LAGS = (52,)
+
+
+def feature_columns(lags: tuple = LAGS, markdowns: bool = True) -> tuple:
+    """``FEATURE_COLS`` with these seasonal lags (in weeks), with or without markdowns."""
+    fixed = [c for c in FEATURE_COLS if not c.startswith("lag_") and (markdowns or c not in MARKDOWN_FEATURES)]
+    return (*fixed, *[c for k in lags for c in (f"lag_{k}", f"lag_{k}_missing")])
+
+
 STATE_TABLES = ("side", "history", "stats", "dept", "store", "global", "calendar")
 ORIGIN = dt.date(2010, 2, 5)
 
@@ -88,18 +98,20 @@ def load_feature_state(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 
 def transform(rows: DataFrame, state: dict[str, DataFrame], origin: dt.date = ORIGIN,
-              keep: tuple = ()) -> DataFrame:
-    """Feature rows: the cell key, ``keep`` columns and ``FEATURE_COLS``.
+              keep: tuple = (), lags: tuple = LAGS, markdowns: bool = True) -> DataFrame:
+    """Feature rows: the cell key, ``keep`` columns and ``feature_columns(lags, markdowns)``.
 
     Also adds ``scale`` = max(mean |y| of the series, 1), with the fallback
     mean for new series, which tree models use to put every series on one
     footing.
     """
     d = F.col("Date")
-    lagged = state["history"].select(*SERIES_KEY, F.date_add("Date", SEASON_DAYS).alias("Date"),
-                                     F.col("Weekly_Sales").alias("lag_52"))
-    out = (rows.join(lagged, list(CELL_KEY), "left")
-           .join(state["stats"], list(SERIES_KEY), "left")
+    out = rows
+    for k in lags:
+        lagged = state["history"].select(*SERIES_KEY, F.date_add("Date", 7 * k).alias("Date"),
+                                         F.col("Weekly_Sales").alias(f"lag_{k}"))
+        out = out.join(lagged, list(CELL_KEY), "left")
+    out = (out.join(state["stats"], list(SERIES_KEY), "left")
            .join(state["dept"], "Dept", "left")
            .join(state["store"], "Store", "left")
            .crossJoin(F.broadcast(state["global"])))
@@ -127,12 +139,13 @@ def transform(rows: DataFrame, state: dict[str, DataFrame], origin: dt.date = OR
         **{c: F.col(c) for c in MARKDOWN_COLS},
         "md_total": F.col("md_total"),
         "has_markdown": F.coalesce(F.col("has_markdown"), F.lit(False)).cast("int"),
-        "lag_52": F.coalesce(F.col("lag_52"), series_mean),
-        "lag_52_missing": F.col("lag_52").isNull().cast("int"),
     }
+    for k in lags:
+        feats[f"lag_{k}"] = F.coalesce(F.col(f"lag_{k}"), series_mean)
+        feats[f"lag_{k}_missing"] = F.col(f"lag_{k}").isNull().cast("int")
     scale = F.greatest(F.coalesce(F.col("series_abs_mean"), F.abs(fallback)), F.lit(1.0))
     out = out.select(*CELL_KEY, *[F.col(k) for k in keep if k not in CELL_KEY],
-                     *[feats[c].cast("double").alias(c) for c in FEATURE_COLS
+                     *[feats[c].cast("double").alias(c) for c in feature_columns(lags, markdowns)
                        if c not in SERIES_KEY],
                      scale.alias("scale"))
     return drop_holiday_arrays(out)

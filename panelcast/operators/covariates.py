@@ -50,10 +50,11 @@ def distinct_store_weeks(store_weeks: DataFrame) -> DataFrame:
 def fill_forward_backward(df: DataFrame, cols=FILLED_COLS) -> DataFrame:
     w = Window.partitionBy("Store").orderBy("Date")
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Where nothing came before, the nearest later value is the store's first one.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for c in cols:
         df = df.withColumn(c, F.coalesce(F.last(c, True).over(before),
-                                          F.first(c, True).over(after)))
+                                          F.first(c, True).over(whole)))
     return df
 
 

@@ -29,7 +29,11 @@ def week_step() -> Column:
 
 
 def history_bounds(history: DataFrame) -> tuple[Column, Column]:
-    """Scalar subqueries: the earliest and the latest history Date."""
+    """Scalar subqueries: the earliest and the latest history Date.
+
+    Usable delivered rows have the same bounds as the clean history and need no
+    shuffle, so jobs pass those.
+    """
     b = history.agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
     return b.select("lo").scalar(), b.select("hi").scalar()
 
@@ -136,19 +140,15 @@ def robust_scaled(grid: DataFrame, group: tuple = ()) -> DataFrame:
 
     center = exact median of the series' grid values, spread = exact median of
     |value - center| (1 when that is 0), z = (value - center) / spread in week
-    order.  Both medians are Spark aggregates over the (Store, Dept) groups,
-    which already share one partitioning, so no step shuffles again.
+    order.  The grid is aggregated once, to one array per series; both medians
+    are taken from that array, which holds one value per grid week.
     """
-    keys = [*group, *SERIES_KEY]
-    first = grid.groupBy(*keys).agg(
-        F.median("y").alias("center"),
-        F.array_sort(F.collect_list(F.struct("week_index", "y"))).alias("_w"))
-    dev = (grid.join(first.select(*keys, "center"), keys, "inner")
-           .groupBy(*keys).agg(F.median(F.abs(F.col("y") - F.col("center"))).alias("_dev")))
-    out = first.join(dev, keys, "inner").withColumn(
-        "spread", F.when(F.col("_dev") == 0, F.lit(1.0)).otherwise(F.col("_dev")))
-    z = F.transform(F.col("_w.y"), lambda v: (v - F.col("center")) / F.col("spread"))
-    return out.select(*keys, "center", "spread", z.alias("z"))
+    weeks = F.array_sort(F.collect_list(F.struct("week_index", "y")))
+    out = grid.groupBy(*group, *SERIES_KEY).agg(weeks["y"].alias("_y"))
+    out = out.withColumn("center", array_median(F.col("_y")))
+    out = out.withColumn("_dev", array_median(F.transform("_y", lambda v: F.abs(v - F.col("center")))))
+    out = out.withColumn("spread", F.when(F.col("_dev") == 0, F.lit(1.0)).otherwise(F.col("_dev")))
+    return out.select(*group, *SERIES_KEY, "center", "spread", robust_array(F.col("_y")).alias("z"))
 
 
 def patches(z: Column, patch_len: int = 8, stride: int = 4) -> Column:

@@ -95,6 +95,9 @@ def champion_predictions(inp: Inputs, family: str, config: str, run: str) -> Dat
         ans = neural.answer_by_step(rows.select(*CELL_KEY), fc, F.lit(inp.dates.history_end))
         return rows.join(ans, list(CELL_KEY), "left").withColumn(
             "p", F.coalesce("yhat", F.lit(0.0)))
+    if family == "boosted_trees":
+        trees.refit(inp, trees.DEFAULT, run)
+        return trees.saved_predictions(inp, trees.DEFAULT, run)
     raise ValueError(f"no batch scorer for {family}")
 
 
@@ -105,8 +108,6 @@ def champion_batch_scoring(spark: SparkSession, data_dir: str,
     ranking = champion_selection(spark, data_dir, dates)
     champ = ranking.filter("champion").first()
     run = new_run_dir(spark, "champion_batch_scoring")
-    if champ["model"] == "boosted_trees":
-        return trees.boosted_tree_submission(spark, data_dir, dates=dates)
     scored = champion_predictions(inp, champ["model"], champ["config"], run)
     rows = back_to_rows(inp.score_rows, scored.select(*CELL_KEY, "p"))
     out = scoring.finish_submission(spark, inp.score_rows, rows, run)

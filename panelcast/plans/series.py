@@ -50,7 +50,7 @@ def friday_range(spark: SparkSession, data_dir: str,
 
 def full_grid(inp: Inputs) -> DataFrame:
     h = inp.history
-    lo, hi = history_bounds(h)
+    lo, hi = history_bounds(inp.usable)
     series = h.select(*SERIES_KEY).distinct()
     return long_grid(h, series, lo, hi)
 
@@ -73,7 +73,7 @@ def grid_profile(spark: SparkSession, data_dir: str, input_len: int = INPUT_LEN,
     """Series, weeks, cells, observed share and training-window count of the grid."""
     inp = Inputs(spark, data_dir, dates)
     cells = inp.cells
-    lo, hi = history_bounds(cells)
+    lo, hi = history_bounds(inp.usable)
     n_weeks = (F.floor(F.datediff(hi, lo) / 7).cast("int") + 1)
     idx = F.floor(F.datediff("Date", lo) / 7).cast("int")
     per = cells.groupBy(*SERIES_KEY).agg(F.collect_list(idx).alias("ix"), F.count(F.lit(1)).alias("n"))
@@ -103,7 +103,7 @@ def scaled_arrays(inp: Inputs, cutoffs, extra: dict | None = None) -> DataFrame:
     """Per cutoff and series: scale, scaled ``values``, ``observed`` and ``dates``
     over the Fridays from the first history week to the cutoff."""
     h = inp.history
-    lo, _ = history_bounds(h)
+    lo, _ = history_bounds(inp.usable)
     hc = with_cutoffs(h, cutoffs)
     scales = mean_abs_scale(hc, ("cutoff",))
     grid = long_grid(hc, scales, lo, F.col("cutoff"), group=("cutoff",))
@@ -196,7 +196,7 @@ def trend_season_split(spark: SparkSession, data_dir: str, kernels=KERNELS,
 def last_weeks_grid(inp: Inputs, n: int) -> DataFrame:
     """Per series of the history: its last ``n`` grid weeks, unscaled, in long form."""
     h = inp.history
-    _, hi = history_bounds(h)
+    _, hi = history_bounds(inp.usable)
     series = h.select(*SERIES_KEY).distinct()
     return long_grid(h, series, F.date_sub(hi, 7 * (n - 1)), hi)
 
@@ -286,7 +286,7 @@ def window_seasonal_naive_loss(spark: SparkSession, data_dir: str,
     """Masked holiday-weighted window loss of repeating the value 52 weeks back."""
     inp = Inputs(spark, data_dir, dates)
     h = inp.history
-    lo, hi = history_bounds(h)
+    lo, hi = history_bounds(inp.usable)
     scales = mean_abs_scale(h)
     grid = long_grid(h, scales, lo, hi)
     arr = series_arrays(grid).join(scales, list(SERIES_KEY), "inner").withColumn(
@@ -335,6 +335,6 @@ def grid_seasonal_naive_forecast(spark: SparkSession, data_dir: str,
                                  dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
     inp = Inputs(spark, data_dir, dates)
     h = inp.history
-    _, last = history_bounds(h)
+    _, last = history_bounds(inp.usable)
     fc = repeat_last_year_forecast(h, last)
     return answer_by_step(scoring_cells(inp), fc, last)

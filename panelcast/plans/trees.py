@@ -75,14 +75,18 @@ def score(pred: DataFrame) -> DataFrame:
 
 def boosted_tree_year_back(spark: SparkSession, data_dir: str, params: trees.TreeParams = DEFAULT,
                            dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
-    """Validation rows with y, w and the tree model's yhat; WMAE logged."""
+    """Validation rows with y, w and the tree model's yhat.
+
+    The WMAE is logged with the folder of the model refitted on all history.
+    """
     inp = Inputs(spark, data_dir, dates)
     run = new_run_dir(spark, "boosted_tree_year_back")
     h = inp.history
     _, pred = fit_and_score(inp, dev_train(h, dates), dev_valid(h, dates), params, run=run)
     pred = materialize(pred, "boosted_tree_year_back", "predictions", run)
+    refit(inp, params, run)
     append_run_results(metric_records(score(pred), MODEL, "year_back", "default",
-                                      params.as_dict()), search_id(run), data_dir)
+                                      params.as_dict(), state_path=run), search_id(run), data_dir)
     return pred
 
 
@@ -172,24 +176,31 @@ def boosted_tree_objective_search(spark: SparkSession, data_dir: str,
                        "boosted_tree_objective_search", loss_names=True)
 
 
+def refit(inp: Inputs, params: trees.TreeParams, run: str) -> None:
+    """Fit the feature state and the model on all history and save both in ``run``."""
+    h = inp.history
+    save_feature_state(fit_feature_state(h, inp.store_weeks, inp.store_info, inp.holiday_weeks),
+                       f"{run}/feature_state")
+    state = load_feature_state(inp.spark, f"{run}/feature_state")
+    train = transform(h, state, inp.dates.origin, keep=("Weekly_Sales",)).withColumn(
+        "w", holiday_weight(F.col("IsHoliday") == 1))
+    train = materialize(train, MODEL, "refit_train", run)
+    trees.save(trees.fit(train, params), f"{run}/model")
+
+
+def saved_predictions(inp: Inputs, params: trees.TreeParams, run: str) -> DataFrame:
+    """Every requested cell with ``p`` from the state and model that ``refit`` saved in ``run``."""
+    model = trees.load(f"{run}/model", params)
+    state = load_feature_state(inp.spark, f"{run}/feature_state")
+    feats = transform(requested_cells(inp.score_rows), state, inp.dates.origin)
+    return trees.predict(model, feats).select(*CELL_KEY, F.coalesce("yhat", F.lit(0.0)).alias("p"))
+
+
 def boosted_tree_submission(spark: SparkSession, data_dir: str, params: trees.TreeParams = DEFAULT,
                             dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
     """Refit features and model on all history, save both, reload and score raw rows."""
     inp = Inputs(spark, data_dir, dates)
     run = new_run_dir(spark, "boosted_tree_submission")
-    h = inp.history
-    state = fit_feature_state(h, inp.store_weeks, inp.store_info, inp.holiday_weeks)
-    save_feature_state(state, f"{run}/feature_state")
-    state = load_feature_state(spark, f"{run}/feature_state")
-    train = transform(h, state, dates.origin, keep=("Weekly_Sales",)).withColumn(
-        "w", holiday_weight(F.col("IsHoliday") == 1))
-    train = materialize(train, "boosted_tree_submission", "train", run)
-    model = trees.fit(train, params)
-    trees.save(model, f"{run}/model")
-    model = trees.load(f"{run}/model", params)
-    requested = inp.score_rows
-    feats = transform(requested_cells(requested), state, dates.origin)
-    scored = trees.predict(model, feats).withColumn("p", F.coalesce("yhat", F.lit(0.0)))
-    return finish_submission(spark, requested, back_to_rows(requested, scored.select(*CELL_KEY, "p")),
-                             run)
-
+    refit(inp, params, run)
+    rows = back_to_rows(inp.score_rows, saved_predictions(inp, params, run))
+    return finish_submission(spark, inp.score_rows, rows, run)

@@ -8,6 +8,7 @@ touched).  A ``Tables`` object opens the inputs of one data folder lazily.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WEEKLY_SALES = T.StructType([
@@ -54,6 +55,10 @@ SCHEMAS = {
 }
 
 
+# Columns that a plain CSV export may lack; they read as NULL.
+OPTIONAL_IN_CSV = ("loaded_at",)
+
+
 class MissingColumnError(ValueError):
     """A table lacks a column its declared schema requires."""
 
@@ -82,18 +87,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
 
     Lines may end in LF, CRLF or a bare CR; ``NA`` and empty fields are
     missing values.  ``path`` may be a file or a folder of files (a
-    ``train.csv/train.csv`` layout reads the same as ``train.csv``).
+    ``train.csv/train.csv`` layout reads the same as ``train.csv``).  Columns
+    may stand in any order; further ones are ignored, and those of
+    ``OPTIONAL_IN_CSV`` may be absent.
     """
     header = (spark.read.option("header", True).option("inferSchema", False)
               .csv(path).schema.fieldNames())
-    check_columns(header, schema, what or path)
-    return (spark.read.schema(schema)
+    check_columns(header, T.StructType([f for f in schema if f.name not in OPTIONAL_IN_CSV]), what or path)
+    declared = {f.name: f for f in schema}
+    stored = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
+    rows = (spark.read.schema(stored)
             .option("header", True)
             .option("nullValue", "NA")
             .option("emptyValue", None)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .csv(path))
+    return rows.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schema])
 
 
 class Tables:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import additive, neural, trees
-from panelcast.models.features import FEATURE_COLS, fit_feature_state, transform
+from panelcast.models.features import FEATURE_COLS, feature_columns, fit_feature_state, transform
 from panelcast.sources.tables import HOLIDAY_WEEKS, STORE_INFO, STORE_WEEKS
 
 D = dt.date.fromisoformat
@@ -133,6 +133,18 @@ def test_feature_rows_of_small_case(spark, small_tables):
     assert all(c in out.columns for c in FEATURE_COLS)
 
 
+def test_feature_rows_with_two_lags_and_no_markdowns(spark, small_tables):
+    state = fit_feature_state(*small_tables)
+    rows = spark.createDataFrame([(1, 1, D("2012-11-23"), True), (1, 1, D("2011-11-25"), True)],
+                                 "Store bigint, Dept int, Date date, IsHoliday boolean")
+    out = transform(rows, state, lags=(52, 104), markdowns=False)
+    got = {r.Date: (r.lag_52, r.lag_52_missing, r.lag_104, r.lag_104_missing) for r in out.collect()}
+    assert got == {D("2012-11-23"): (120, 1, 200, 0), D("2011-11-25"): (200, 0, 120, 1)}
+    assert not [c for c in out.columns if c.lower().startswith(("md_", "markdown", "has_"))]
+    assert feature_columns() == FEATURE_COLS
+    assert len(feature_columns((52, 104), False)) == len(FEATURE_COLS) - 7 + 2
+
+
 def test_tree_model_save_load_scores_identically(spark, small_tables, tmp_path):
     hist, sw, si, cal = small_tables
     state = fit_feature_state(hist, sw, si, cal)

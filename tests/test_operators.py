@@ -18,7 +18,7 @@ from panelcast.operators.metrics import wmae
 from panelcast.operators.naive import seasonal_naive
 from panelcast.operators.statistics import series_statistics
 from panelcast.sources.history import clean_history, quarantine
-from panelcast.sources.tables import HOLIDAY_WEEKS, WEEKLY_SALES
+from panelcast.sources.tables import HOLIDAY_WEEKS, WEEKLY_SALES, MissingColumnError, read_csv
 
 D = dt.date.fromisoformat
 SMALL = [  # Store, Dept, Date, Weekly_Sales, IsHoliday
@@ -222,3 +222,20 @@ def test_weekly_totals_ignore_unfinished_attempts(spark):
     commits = spark.createDataFrame([(1, "b"), (2, "c"), (2, "d")], "batch_id bigint, attempt string")
     kept = one_attempt_per_batch(deltas, commits).orderBy("batch_id").collect()
     assert [(r["attempt"], r["d_total"]) for r in kept] == [("b", 7.0), ("c", 1.0)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_csv_history_without_delivery_times(spark, tmp_path, end):
+    lines = ["Store,Dept,Weekly_Sales,Date,Note,IsHoliday", "1,2,3.5,2010-02-05,x,FALSE", "1,2,NA,2010-02-12,,TRUE"]
+    (tmp_path / "sales.csv").write_bytes(end.join([*lines, ""]).encode())
+    rows = read_csv(spark, str(tmp_path / "sales.csv"), WEEKLY_SALES)
+    assert rows.columns == WEEKLY_SALES.fieldNames()
+    assert sorted(map(tuple, rows.collect())) == [(1, 2, D("2010-02-05"), 3.5, False, None),
+                                                  (1, 2, D("2010-02-12"), None, True, None)]
+    assert clean_history(rows).first().Weekly_Sales == 3.5
+
+
+def test_csv_without_a_required_column_is_refused(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text("Store,Dept,Date\n1,2,2010-02-05\n")
+    with pytest.raises(MissingColumnError):
+        read_csv(spark, str(tmp_path / "sales.csv"), WEEKLY_SALES)
