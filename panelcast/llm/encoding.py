@@ -33,6 +33,9 @@ SEPARATOR = "<|endoftext|>"
 JOINED = 512
 CALL = 16
 
+# Text encoded in one go; shorter slices look up the remembered pieces more often.
+ENCODE_BYTES = 1 << 20
+
 # Distinct pieces remembered by one Python worker (about 40 bytes each).
 KNOWN_PIECES = 1_000_000
 

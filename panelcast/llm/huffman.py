@@ -24,9 +24,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .encoding import piece_encoder
+from .encoding import ENCODE_BYTES, piece_encoder
 from .tables import corpus_table, stored
-from .text import SLICE_BYTES, slices
+from .text import slices
 
 BLOCK = 256
 CHUNK_IDS = 1 << 18
@@ -132,7 +132,7 @@ def token_rows(docs: DataFrame, tokenizer_path: str, end_id: int, key: str = "do
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = piece_encoder(tokenizer_path)
-        for batch, buf, offs in slices(batches, text, SLICE_BYTES // 2):
+        for batch, buf, offs in slices(batches, text, ENCODE_BYTES):
             ids, count = enc.encode(buf, offs)
             end = np.cumsum(count)
             ids = np.insert(ids, end, end_id)

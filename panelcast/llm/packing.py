@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .encoding import piece_encoder
+from .encoding import ENCODE_BYTES, piece_encoder
 from .tables import corpus_table
-from .text import SLICE_BYTES, slices
+from .text import slices
 
 END_ID = 1
 
@@ -165,7 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
             out.append((doc, start, n, zlib.crc32(held), len(ids), base + seq, at) + ((held,) if with_ids else ()))
 
         packer = VectorPacker(limits, place, cut=lambda item, n: n)
-        for batch, buf, offs in slices(batches, limit=SLICE_BYTES // 2):
+        for batch, buf, offs in slices(batches, limit=ENCODE_BYTES):
             ids, count = enc.encode(buf, offs)
             ids = np.insert(ids, np.cumsum(count), end_id).astype("<u4")
             ends = np.cumsum(count + 1)

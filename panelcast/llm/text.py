@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U = np.uint64
-SLICE_BYTES = 2 << 20
+# Temporary arrays of a slice take some 50 times its bytes.
+SLICE_BYTES = 512 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:
