@@ -87,12 +87,12 @@ def champion_predictions(inp: Inputs, family: str, config: str, run: str) -> Dat
         params = params_from_frame(spark.read.parquet(f"{run}/weights"))
         write_table(forecast(spark.read.parquet(f"{run}/context"), net, params), f"{run}/forecast")
         ans = neural.answer_by_step(rows.select(*CELL_KEY),
-                                    spark.read.parquet(f"{run}/forecast"), F.lit(inp.dates.history_end))
+                                    spark.read.parquet(f"{run}/forecast"), F.lit(inp.last_week))
         return rows.join(ans, list(CELL_KEY), "left").withColumn(
             "p", F.coalesce("yhat", F.lit(0.0)))
     if family == "patch_attention":
         fc = neural.patch_attention_final(inp, config, run)
-        ans = neural.answer_by_step(rows.select(*CELL_KEY), fc, F.lit(inp.dates.history_end))
+        ans = neural.answer_by_step(rows.select(*CELL_KEY), fc, F.lit(inp.last_week))
         return rows.join(ans, list(CELL_KEY), "left").withColumn(
             "p", F.coalesce("yhat", F.lit(0.0)))
     if family == "boosted_trees":

@@ -7,10 +7,12 @@ history once per job.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import apply_panel_conf, ship_package
 from ..sources.history import clean_history, usable_cells, usable_rows
@@ -40,6 +42,11 @@ class Inputs:
     def usable(self) -> DataFrame:
         return usable_rows(self.raw_sales)
 
+    @cached_property
+    def last_week(self) -> dt.date:
+        """The latest week of the history; the configured one if there is no history."""
+        return self.usable.agg(F.max("Date")).first()[0] or self.dates.history_end
+
     @cached_property
     def cells(self) -> DataFrame:
         """Distinct usable (Store, Dept, Date) cells, without values."""

@@ -20,6 +20,7 @@ from ..operators.lag import with_seasonal_lag
 from ..operators.statistics import (LEVELS, level_means as level_means_of, presence_level,
                                     series_statistics as series_statistics_of, series_sums,
                                     with_fallback)
+from ..sources.sinks import materialize
 from ..spec import CELL_KEY, DEFAULT_DATES, SERIES_KEY, BacktestDates
 from .common import Inputs
 
@@ -44,10 +45,12 @@ def requested_cells(score_rows: DataFrame) -> DataFrame:
 def back_to_rows(score_rows: DataFrame, per_cell: DataFrame) -> DataFrame:
     """Every requested row (repeats included) with its cell's columns.
 
-    An equi-join on the cell key; adaptive execution splits a skewed key.
+    The cells are stored first: adaptive execution splits a cell requested very
+    often only if no aggregation stands between the shuffle and the join.
     """
     cols = [c for c in per_cell.columns if c not in (*CELL_KEY, "IsHoliday", "n_requested")]
-    return score_rows.join(per_cell.select(*CELL_KEY, *cols), list(CELL_KEY), "left")
+    cells = materialize(per_cell.select(*CELL_KEY, *cols), "requested_cells")
+    return score_rows.join(cells, list(CELL_KEY), "left")
 
 
 def store_enrichment(spark: SparkSession, data_dir: str,

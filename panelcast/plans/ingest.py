@@ -17,6 +17,7 @@ from ..sources.history import clean_history, quarantine
 from ..sources.sinks import write_table
 from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
+from .enrichment import back_to_rows
 
 HISTORY_COLS = ("Store", "Dept", "Date", "Weekly_Sales", "IsHoliday", "loaded_at")
 
@@ -47,12 +48,10 @@ def scoring_status(dates: BacktestDates = DEFAULT_DATES):
 def scoring_frame(score_rows: DataFrame, dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
     """Every requested row with ``status`` and ``dup_count``; none dropped.
 
-    Repeats are counted by an aggregation joined back on the cell key, so a
-    key requested very many times is split by adaptive skew handling rather
-    than landing whole in one window partition.
+    Repeats are counted per cell and joined back to the rows.
     """
     counts = score_rows.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("dup_count"))
-    return (score_rows.join(counts, list(CELL_KEY), "left")
+    return (back_to_rows(score_rows, counts)
             .select("Store", "Dept", "Date", "IsHoliday",
                     scoring_status(dates).alias("status"), "dup_count"))
 
