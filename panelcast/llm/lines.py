@@ -4,9 +4,11 @@ A window starts at every line and ends as soon as it holds ``MIN_LINES`` lines
 with text or ``MIN_WORDS`` words, so equal runs give equal windows.  Winnowing
 (Schleimer et al., 2003) marks the least line hash of each window; two equal
 windows always share their mark.  Windows whose mark occurs once in the corpus
-are dropped there.  The positions of the others are joined by content, and
-neighbouring repeated windows extend a match both ways.  A line goes if a window
-over it has an earlier place in (doc_id, line) order.
+are dropped there.  The positions of the others are joined by content.  A match
+extends both ways as far as the two places agree: backwards and forwards by the
+neighbouring windows, and over the last lines, too few for a window of their
+own, by longer runs that are joined like windows.  A line goes if a run over it
+has an earlier place in (doc_id, line) order.
 
 Lines are compared without surrounding white space.  Blank lines go only inside
 a deleted run.  Null texts stay null.  Rows equal in doc_id and text count as
@@ -40,7 +42,8 @@ def line_windows(buf: np.ndarray, offs: np.ndarray, min_lines: int = MIN_LINES,
                  min_words: int = MIN_WORDS) -> dict[str, np.ndarray]:
     """All windows of a slice: row, first line, lines covered, mark and content hash.
 
-    Line numbers count every line of the row, blank ones included.
+    A window comes again with each following line that the next window does not
+    end at or before, so that a match can end there.  Line numbers count every line of the row, blank ones included.
     """
     start, end, first_word = word_spans(buf, offs, _SOLID)
     breaks = np.concatenate([[0], np.cumsum(buf == 10)])
@@ -61,6 +64,7 @@ def line_windows(buf: np.ndarray, offs: np.ndarray, min_lines: int = MIN_LINES,
     words = last + 1
     stop = np.minimum(i + min_lines - 1, np.searchsorted(words, first + min_words))
     whole = (stop < n) & (row[np.minimum(stop, n - 1)] == row)
+    following = np.append(stop[1:], n)[whole]
     i, stop = i[whole], stop[whole]
     key, mark = np.zeros(len(i), np.uint64), np.full(len(i), 2**64 - 1, np.uint64)
     for k in range(min_lines):
@@ -68,6 +72,14 @@ def line_windows(buf: np.ndarray, offs: np.ndarray, min_lines: int = MIN_LINES,
         line = text[np.minimum(i + k, n - 1)]
         key = np.where(inside, mix(key + line), key)
         mark = np.where(inside, np.minimum(mark, line), mark)
+    found = [(i, stop, mark, key)]
+    while len(i):
+        stop = stop + 1
+        longer = (stop < np.minimum(following, n)) & (row[np.minimum(stop, n - 1)] == row[i])
+        i, stop, mark, key, following = (x[longer] for x in (i, stop, mark, key, following))
+        key = mix(key + text[stop])
+        found.append((i, stop, mark, key))
+    i, stop, mark, key = map(np.concatenate, zip(*found))
     return {"row": row[i], "line": number[i], "lines": number[stop] - number[i] + 1,
             "mark": mark.view(np.int64), "key": key.view(np.int64)}
 

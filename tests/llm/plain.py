@@ -90,20 +90,26 @@ def benchmark_words(docs, items, window=10):
 
 
 def without_repeated_lines(rows, min_lines=3, min_words=50):
-    """Texts by (doc_id, text); a window is the shortest run with enough lines or words."""
-    first, windows, gone = {}, [], defaultdict(set)
+    """Texts by (doc_id, text); a window is the shortest run with enough lines or words.
+
+    A match with an earlier place goes on both ways for as long as the lines agree.
+    """
+    places, solid, gone = defaultdict(list), {}, defaultdict(set)
     for row in sorted(set(rows), key=lambda r: r[0]):
         lines = [(i, x.strip(" \t\r\v\f")) for i, x in enumerate((row[1] or "").split("\n"))]
-        lines = [x for x in lines if x[1]]
+        lines = solid[row] = [x for x in lines if x[1]]
         for a in range(len(lines)):
             for b in range(a, len(lines)):
                 run = tuple(x for _, x in lines[a:b + 1])
                 if len(run) >= min_lines or sum(len(x.split()) for x in run) >= min_words:
-                    windows.append((run, (row, a), row, lines[a][0], lines[b][0]))
-                    first.setdefault(run, (row, a))
+                    for earlier, c in places[run]:
+                        other, back, on = solid[earlier], 0, len(run)
+                        while back < min(a, c) and lines[a - back - 1][1] == other[c - back - 1][1]:
+                            back += 1
+                        while a + on < len(lines) and c + on < len(other) and lines[a + on][1] == other[c + on][1]:
+                            on += 1
+                        gone[row].update(range(lines[a - back][0], lines[a + on - 1][0] + 1))
+                    places[run].append((row, a))
                     break
-    for run, place, row, a, b in windows:
-        if first[run] != place:
-            gone[row].update(range(a, b + 1))
     return sorted((r[0], r[1] if r not in gone else "\n".join(
         x for i, x in enumerate(r[1].split("\n")) if i not in gone[r])) for r in rows)

@@ -101,6 +101,15 @@ def test_repeated_lines(spark):
     assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(plain.without_repeated_lines(rows), key=str)
 
 
+def test_a_match_goes_on_over_its_last_short_lines(spark):
+    line = lambda c, n: " ".join(f"{c}{i}" for i in range(n))
+    shared = [line("a", 20), line("b", 49), line("c", 18), line("d", 2)]
+    # The first holds the match, the second holds more of it, the fourth ends it by a line of its own.
+    rows = [(1, "\n".join(shared[:3])), (2, "\n".join(shared)), (3, "\n".join(["own", *shared])), (4, "\n".join([*shared, "end"]))]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: shared[3], 3: "own", 4: "end"}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
     import pyarrow as pa
