@@ -2,8 +2,8 @@
 
 Disguised words (leetspeak, letters spaced out or repeated) are read as the
 output of a noisy channel: a lattice holds every letter a character may stand
-for, and Viterbi decoding picks the likeliest word under a character trigram
-model of the whole corpus.  Both the written and the restored words are scored.
+for, and Viterbi decoding picks the likeliest word under a character model of the
+whole corpus, which knows every letter that occurs there.  Both the written and the restored words are scored.
 
 The scorer learns which words and word beginnings mark toxic documents from
 labelled rows.  A mark counts if toxic documents hold it more often than chance
@@ -20,6 +20,8 @@ doc_id labelled twice counts as toxic if any of its labels says so.
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,58 +55,108 @@ GAPS = " .-_*"
 SUBSTITUTED, COLLAPSED, DROPPED = -1.0, -0.5, -0.5
 LONGEST = 64
 
+# Characters in a gram of the character model, and the weight of the next shorter context.
+ORDER, SMOOTHING = 5, 2.0
+EDGE = " " * (ORDER - 1)
+LETTERS = re.compile(r"[^\W\d_]+")
+
 _DISGUISE = np.zeros(256, dtype=bool)
 _DISGUISE[[ord(c) for c in STANDS_FOR]] = True
-_ASCII = np.zeros(256, dtype=bool)
-_ASCII[97:123] = True
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[ord(c) for c in GAPS]] = True
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
 
 
-def trigram_model(docs: DataFrame) -> np.ndarray:
-    """Log probabilities of a letter after two others, from all texts (0 is a word edge)."""
-    code = np.zeros(256, np.int64)
-    code[97:123] = np.arange(1, 27)
+class LetterModel:
+    """Probability of a letter after the ``ORDER`` - 1 before it; a space is a word edge.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(27**3, np.int64)
-        for _, buf, _ in slices(batches):
-            c = code[LOWER[buf]]
-            total += np.bincount(c[:-2] * 729 + c[1:-1] * 27 + c[2:], minlength=27**3)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"gram": pa.array(seen), "n": pa.array(total[seen])})
-
-    # At most 27**3 rows.
-    got = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    n = np.full(27**3, 0.1)
-    n[got["gram"].to_numpy(np.int64)] += got["n"].to_numpy(float)
-    n = n.reshape(27, 27, 27)
-    return np.log(n / n.sum(axis=2, keepdims=True))
-
-
-def restore(seen: str, model: np.ndarray) -> str:
+    Shorter contexts smooth longer ones.  ``grams`` are texts of ORDER characters.
+    """
+
+    KNOWN = 1_000_000
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.levels, self.known = [], {}
+        chars = np.asarray(grams, f"U{ORDER}").view("U1").reshape(-1, ORDER)
+        for k in range(1, ORDER + 1):
+            # Each letter of the corpus ends one gram, so shorter grams are the ends of these.
+            ends, at = np.unique(np.ascontiguousarray(chars[:, ORDER - k:]).view(f"U{k}").ravel(), return_inverse=True)
+            total = np.concatenate([[0.0], np.cumsum(np.bincount(at.ravel(), counts, len(ends)))])
+            self.levels.append((ends, total))
+
+    def __getstate__(self) -> dict:
+        return {"levels": self.levels, "known": {}}
+
+    def log(self, before: str, letter: str) -> float:
+        """Log probability of ``letter`` after the ORDER - 1 characters ``before``."""
+        gram = before + letter
+        if gram not in self.known:
+            if len(self.known) >= self.KNOWN:
+                self.known.clear()
+            p = 1 / (len(self.levels[0][0]) + 1)
+            for k, (ends, total) in enumerate(self.levels, 1):
+                context, whole = gram[ORDER - k:-1], gram[ORDER - k:]
+                # NumPy's texts end in no null characters, so these bounds hold all grams of a context.
+                a, b, c = np.searchsorted(ends, np.array([context, context + chr(0x10FFFF), whole], f"U{k}"))
+                seen = total[c + 1] - total[c] if c < len(ends) and ends[c] == whole else 0.0
+                p = (seen + SMOOTHING * p) / (total[b] - total[a] + SMOOTHING)
+            self.known[gram] = math.log(p)
+        return self.known[gram]
+
+
+def letter_model(docs: DataFrame) -> LetterModel:
+    """The character model of all texts; words are counted first, then their grams."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, buf, offs in slices(batches):
+            buf = LOWER[buf]
+            start, end, _ = word_spans(buf, offs, LETTER)
+            _, at, n = np.unique(span_hash(prefix_hash(buf), start, end), return_index=True, return_counts=True)
+            raw = buf.tobytes()
+            found = [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())]
+            yield pa.record_batch({"word": pa.array(found, pa.binary()), "n": pa.array(n, pa.int64())})
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total: Counter[str] = Counter()
+            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
+                for part in LETTERS.findall(word.decode("utf-8", "replace")):
+                    padded = EDGE + part + " "
+                    for i in range(len(part) + 1):
+                        total[padded[i:i + ORDER]] += n
+            yield pa.record_batch({"gram": pa.array(list(total), pa.string()), "n": pa.array(list(total.values()), pa.int64())})
+
+    counted = docs.select("text").mapInArrow(words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    got = counted.mapInArrow(grams, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    return LetterModel(got["gram"].to_numpy(f"U{ORDER}"), got["n"].to_numpy(float))
+
+
+def restore(seen: str, model: LetterModel) -> str:
     """The likeliest plain spelling of a disguised word (Viterbi over its lattice)."""
-    best = {(0, 0): (0.0, "")}
+    best: dict[str, tuple[float, tuple]] = {EDGE: (0.0, ())}
     before = ""
-    for i, ch in enumerate(seen[:LONGEST]):
-        choices = [(ord(ch) - 96, 0.0)] if "a" <= ch <= "z" else \
-            [(ord(x) - 96, SUBSTITUTED) for x in STANDS_FOR.get(ch, "")]
-        nxt: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            options = [((b, c), score + cost + model[a, b, c], text + chr(96 + c)) for c, cost in choices]
+    for i, ch in enumerate(seen):
+        choices = [(ch, 0.0)] if ch.isalpha() else [(x, SUBSTITUTED) for x in STANDS_FOR.get(ch, "")]
+        nxt: dict[str, tuple[float, tuple]] = {}
+        for state, (score, path) in best.items():
+            options = [(state[1:] + c, score + cost + model.log(state, c), (path, c)) for c, cost in choices]
             if ch in GAPS:
-                options.append(((a, b), score + DROPPED, text))
+                options.append((state, score + DROPPED, path))
             elif ch == before and ch * 3 in seen[max(0, i - 2):i + 3]:
-                options.append(((a, b), score + COLLAPSED, text))
+                options.append((state, score + COLLAPSED, path))
             elif not choices:
-                options.append(((b, 0), score + model[a, b, 0], text + " "))
-            for state, value, word in options:
-                if state not in nxt or value > nxt[state][0]:
-                    nxt[state] = (value, word)
+                options.append((EDGE, score + model.log(state, " "), (path, " ")))
+            for after, value, way in options:
+                if after not in nxt or value > nxt[after][0]:
+                    nxt[after] = (value, way)
         best, before = nxt, ch
-    return max((s + model[a, b, 0], t) for (a, b), (s, t) in best.items())[1]
+    path = max(((score + model.log(state, " "), path) for state, (score, path) in best.items()), key=lambda x: x[0])[1]
+    out = []
+    while path:
+        path, c = path
+        out.append(c)
+    return "".join(reversed(out))
 
 
 def disguised(buf: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +168,7 @@ def disguised(buf: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     start, end, first = word_spans(buf, offs, _SOLID)
     if not len(start):
         return start, end
-    letter = _ASCII[buf]
+    letter = LETTER[buf]
     mark = np.zeros(len(buf) + 1, np.int64)
     mark[1:-1] |= letter[1:] & _DISGUISE[buf[:-1]]
     if len(buf) > 3:
@@ -126,7 +178,9 @@ def disguised(buf: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     odd = total[end - 1] > total[start]
     letters = np.concatenate([[0], np.cumsum(letter)])
     odd &= letters[end] - letters[start] >= 2
-    single = (end - start == 1) & letter[start]
+    # Bytes that begin a character.
+    chars = np.concatenate([[0], np.cumsum((buf & 0xC0) != 0x80)])
+    single = (chars[end] - chars[start] == 1) & letter[start]
     # Runs of single letters, one space apart, inside one row.
     linked = single[1:] & single[:-1] & (start[1:] - end[:-1] == 1)
     linked[first[(first > 0) & (first < len(start))] - 1] = False
@@ -141,7 +195,7 @@ class Restorer:
 
     KNOWN = 1_000_000
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: LetterModel):
         self.model, self.known = model, {}
 
     def words(self, buf: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +249,7 @@ def among(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Scorer:
-    trigrams: np.ndarray
+    letters: LetterModel
     keys: np.ndarray
     evidence: np.ndarray
     base: float
@@ -240,7 +294,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) ->
     more = significant_marks(apart, base, words=False, explained=keys)
     keys, evidence = np.concatenate([keys, more[0]]), np.concatenate([evidence, more[1]])
     order = np.argsort(keys)
-    return Scorer(trigram_model(docs), keys[order], evidence[order], base / 2)
+    return Scorer(letter_model(docs), keys[order], evidence[order], base / 2)
 
 
 def significant_marks(rows: DataFrame, base: float, **which) -> tuple[np.ndarray, np.ndarray]:
@@ -284,7 +338,7 @@ def with_toxicity(docs: DataFrame, scorer: Scorer, column: str = "toxicity") ->
     held = docs.sparkSession.sparkContext.broadcast(scorer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(held.value.trigrams)
+        restorer = Restorer(held.value.letters)
         for batch, buf, offs in slices(batches):
             scores = pa.array(held.value.score(restorer, buf, offs))
             yield pa.record_batch([scores if f.name == column else batch.column(f.name).cast(f.type) for f in arrow],

@@ -177,6 +177,25 @@ def test_disguised_toxic_words_are_found(spark):
     assert {r.doc_id: r.score >= toxicity.THRESHOLD for r in got} == {1: True, 2: True, 3: True, 4: True, 5: False, 6: False, 7: False}
 
 
+@pytest.fixture(scope="module")
+def made_up_letters(spark):
+    """A character model of made-up words."""
+    common = "you are a very calm river house and the stone walks under green trees hello world".split()
+    words = ["grobnix", "crétin", "plomber", "wortless"] * 20 + common * 40
+    return toxicity.letter_model(spark.createDataFrame([(1, " ".join(words)), (2, None)], DOCS))
+
+
+def restored(model, text: str) -> list[str]:
+    from panelcast.llm.text import LOWER
+    buf, ends = toxicity.Restorer(model).words(LOWER[np.frombuffer(text.encode(), np.uint8)], np.array([0, len(text.encode())]))
+    return buf.tobytes().decode().split()
+
+
+def test_disguised_words_keep_accented_letters(made_up_letters):
+    assert restored(made_up_letters, "cré7in") == ["crétin"]
+    assert restored(made_up_letters, "c r é t i n") == ["crétin"]
+
+
 def test_language_evidence(spark):
     rng = random.Random(12)
     say = lambda l: " ".join(rng.choice({"de": ["der", "und", "nicht", "haus"], "en": ["the", "and", "not", "house"]}[l]) for _ in range(40))
