@@ -53,7 +53,6 @@ STANDS_FOR = {
 }
 GAPS = " .-_*"
 SUBSTITUTED, COLLAPSED, DROPPED = -1.0, -0.5, -0.5
-LONGEST = 64
 
 # Characters in a gram of the character model, and the weight of the next shorter context.
 ORDER, SMOOTHING = 5, 2.0
@@ -132,26 +131,35 @@ def letter_model(docs: DataFrame) -> LetterModel:
     return LetterModel(got["gram"].to_numpy(f"U{ORDER}"), got["n"].to_numpy(float))
 
 
+def ending(model: LetterModel, state: str) -> float:
+    """Log probability that a word ends after ``state``; between words it is certain."""
+    return 0.0 if state == EDGE else model.log(state, " ")
+
+
 def restore(seen: str, model: LetterModel) -> str:
-    """The likeliest plain spelling of a disguised word (Viterbi over its lattice)."""
+    """The likeliest plain spelling of a disguised word (Viterbi over its lattice).
+
+    A gap is either left out or ends a word, so spaced-out words come apart again.
+    """
     best: dict[str, tuple[float, tuple]] = {EDGE: (0.0, ())}
     before = ""
     for i, ch in enumerate(seen):
         choices = [(ch, 0.0)] if ch.isalpha() else [(x, SUBSTITUTED) for x in STANDS_FOR.get(ch, "")]
         nxt: dict[str, tuple[float, tuple]] = {}
         for state, (score, path) in best.items():
+            ended = (EDGE, score + ending(model, state), (path, " "))
             options = [(state[1:] + c, score + cost + model.log(state, c), (path, c)) for c, cost in choices]
             if ch in GAPS:
-                options.append((state, score + DROPPED, path))
+                options += [(state, score + DROPPED, path), ended]
             elif ch == before and ch * 3 in seen[max(0, i - 2):i + 3]:
                 options.append((state, score + COLLAPSED, path))
             elif not choices:
-                options.append((EDGE, score + model.log(state, " "), (path, " ")))
+                options.append(ended)
             for after, value, way in options:
                 if after not in nxt or value > nxt[after][0]:
                     nxt[after] = (value, way)
         best, before = nxt, ch
-    path = max(((score + model.log(state, " "), path) for state, (score, path) in best.items()), key=lambda x: x[0])[1]
+    path = max(((score + ending(model, state), path) for state, (score, path) in best.items()), key=lambda x: x[0])[1]
     out = []
     while path:
         path, c = path
@@ -210,8 +218,7 @@ class Restorer:
                 if len(self.known) >= self.KNOWN:
                     self.known.clear()
                 text = seen.decode("utf-8", "replace").strip("*!|+.,;:?()[]\"'-_#%&")
-                parts = [text[i:i + LONGEST] for i in range(0, len(text), LONGEST)]
-                self.known[seen] = " ".join(restore(p, self.model) for p in parts).encode()
+                self.known[seen] = restore(text, self.model).encode()
             out[r].append(self.known[seen])
         rows = [b" ".join(x) for x in out]
         ends = np.cumsum([0, *map(len, rows)])

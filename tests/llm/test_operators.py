@@ -196,6 +196,13 @@ def test_disguised_words_keep_accented_letters(made_up_letters):
     assert restored(made_up_letters, "c r é t i n") == ["crétin"]
 
 
+def test_spaced_out_words_come_apart(made_up_letters):
+    assert restored(made_up_letters, "a g r o b n i x") == ["a", "grobnix"]
+    assert restored(made_up_letters, "y o u p l o m b e r") == ["you", "plomber"]
+    # Longer than any word: no word is cut in two.
+    assert restored(made_up_letters, " ".join("grobnix" * 30)) == ["grobnix"] * 30
+
+
 def test_language_evidence(spark):
     rng = random.Random(12)
     say = lambda l: " ".join(rng.choice({"de": ["der", "und", "nicht", "haus"], "en": ["the", "and", "not", "house"]}[l]) for _ in range(40))
