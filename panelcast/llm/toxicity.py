@@ -53,6 +53,8 @@ STANDS_FOR = {
 }
 GAPS = " .-_*"
 SUBSTITUTED, COLLAPSED, DROPPED = -1.0, -0.5, -0.5
+# A substitute that stands for itself: a digit of a number, a sign after a word.
+LITERAL = -3.0
 
 # Characters in a gram of the character model, and the weight of the next shorter context.
 ORDER, SMOOTHING = 5, 2.0
@@ -140,6 +142,7 @@ def restore(seen: str, model: LetterModel) -> str:
     """The likeliest plain spelling of a disguised word (Viterbi over its lattice).
 
     A gap is either left out or ends a word, so spaced-out words come apart again.
+    A substitute stands for a letter or for itself, which ends a word too.
     """
     best: dict[str, tuple[float, tuple]] = {EDGE: (0.0, ())}
     before = ""
@@ -147,13 +150,13 @@ def restore(seen: str, model: LetterModel) -> str:
         choices = [(ch, 0.0)] if ch.isalpha() else [(x, SUBSTITUTED) for x in STANDS_FOR.get(ch, "")]
         nxt: dict[str, tuple[float, tuple]] = {}
         for state, (score, path) in best.items():
-            ended = (EDGE, score + ending(model, state), (path, " "))
+            ended = (EDGE, score + ending(model, state) + (LITERAL if choices else 0.0), (path, " "))
             options = [(state[1:] + c, score + cost + model.log(state, c), (path, c)) for c, cost in choices]
             if ch in GAPS:
-                options += [(state, score + DROPPED, path), ended]
+                options.append((state, score + DROPPED, path))
             elif ch == before and ch * 3 in seen[max(0, i - 2):i + 3]:
                 options.append((state, score + COLLAPSED, path))
-            elif not choices:
+            if not ch.isalpha():
                 options.append(ended)
             for after, value, way in options:
                 if after not in nxt or value > nxt[after][0]:
@@ -170,22 +173,22 @@ def restore(seen: str, model: LetterModel) -> str:
 def disguised(buf: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte spans of lower-cased text that look like disguised words.
 
-    These hold a substitute before a letter, a letter three times in a row, or
-    three or more single letters with one gap between each two.
+    These hold a substitute, a letter three times in a row, or three or more
+    single letters with one gap between each two.  Stars alone tell no word.
     """
     start, end, first = word_spans(buf, offs, _SOLID)
     if not len(start):
         return start, end
     letter = LETTER[buf]
     mark = np.zeros(len(buf) + 1, np.int64)
-    mark[1:-1] |= letter[1:] & _DISGUISE[buf[:-1]]
     if len(buf) > 3:
         mark[1:-3] |= letter[2:-1] & (buf[2:-1] == buf[1:-2]) & (buf[1:-2] == buf[:-3])
         mark[1:-3] |= letter[:-3] & _GAP[buf[1:-2]] & letter[2:-1] & _GAP[buf[3:]]
     total = np.cumsum(mark)
     odd = total[end - 1] > total[start]
-    letters = np.concatenate([[0], np.cumsum(letter)])
-    odd &= letters[end] - letters[start] >= 2
+    signs = np.concatenate([[0], np.cumsum(_DISGUISE[buf])])
+    telling = np.concatenate([[0], np.cumsum(letter | (_DISGUISE[buf] & (buf != ord("*"))))])
+    odd |= (signs[end] > signs[start]) & (telling[end] > telling[start])
     # Bytes that begin a character.
     chars = np.concatenate([[0], np.cumsum((buf & 0xC0) != 0x80)])
     single = (chars[end] - chars[start] == 1) & letter[start]
@@ -217,7 +220,7 @@ class Restorer:
             if seen not in self.known:
                 if len(self.known) >= self.KNOWN:
                     self.known.clear()
-                text = seen.decode("utf-8", "replace").strip("*!|+.,;:?()[]\"'-_#%&")
+                text = seen.decode("utf-8", "replace").strip(".,;:?)[]\"'-_#%&")
                 self.known[seen] = restore(text, self.model).encode()
             out[r].append(self.known[seen])
         rows = [b" ".join(x) for x in out]

@@ -203,6 +203,12 @@ def test_spaced_out_words_come_apart(made_up_letters):
     assert restored(made_up_letters, " ".join("grobnix" * 30)) == ["grobnix"] * 30
 
 
+def test_substitutes_anywhere_in_a_word(made_up_letters):
+    for seen, plain_word in [("wortle$$", "wortless"), ("w0r7l3$$", "wortless"), ("crét1n", "crétin"), ("calm", ""),
+                             ("hello!", "hello"), ("river!!", "river"), ("2019", "")]:
+        assert " ".join(restored(made_up_letters, seen)) == plain_word
+
+
 def test_language_evidence(spark):
     rng = random.Random(12)
     say = lambda l: " ".join(rng.choice({"de": ["der", "und", "nicht", "haus"], "en": ["the", "and", "not", "house"]}[l]) for _ in range(40))
