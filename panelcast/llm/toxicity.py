@@ -19,6 +19,7 @@ doc_id labelled twice counts as toxic if any of its labels says so.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -100,6 +101,8 @@ class LetterModel:
                 context, whole = gram[ORDER - k:-1], gram[ORDER - k:]
                 # NumPy's texts end in no null characters, so these bounds hold all grams of a context.
                 a, b, c = np.searchsorted(ends, np.array([context, context + chr(0x10FFFF), whole], f"U{k}"))
+                if total[a] == total[b]:
+                    break  # Nor do longer contexts occur.
                 seen = total[c + 1] - total[c] if c < len(ends) and ends[c] == whole else 0.0
                 p = (seen + SMOOTHING * p) / (total[b] - total[a] + SMOOTHING)
             self.known[gram] = math.log(p)
@@ -144,25 +147,31 @@ def restore(seen: str, model: LetterModel) -> str:
     A gap is either left out or ends a word, so spaced-out words come apart again.
     A substitute stands for a letter or for itself, which ends a word too.
     """
-    best: dict[str, tuple[float, tuple]] = {EDGE: (0.0, ())}
-    before = ""
-    for i, ch in enumerate(seen):
-        choices = [(ch, 0.0)] if ch.isalpha() else [(x, SUBSTITUTED) for x in STANDS_FOR.get(ch, "")]
-        nxt: dict[str, tuple[float, tuple]] = {}
-        for state, (score, path) in best.items():
-            ended = (EDGE, score + ending(model, state) + (LITERAL if choices else 0.0), (path, " "))
-            options = [(state[1:] + c, score + cost + model.log(state, c), (path, c)) for c, cost in choices]
+    # Best-first, as no step raises a score: unlikely readings are never followed.
+    queue, order, done, path = [(0.0, 0, 0, EDGE, ())], 0, set(), ()
+    while queue:
+        cost, _, i, state, path = heapq.heappop(queue)
+        if (i, state) in done:
+            continue
+        if i > len(seen):
+            break
+        done.add((i, state))
+        if i == len(seen):
+            options = [(EDGE, -ending(model, state), path)]
+        else:
+            ch = seen[i]
+            choices = [(ch, 0.0)] if ch.isalpha() else [(x, SUBSTITUTED) for x in STANDS_FOR.get(ch, "")]
+            options = [(state[1:] + c, -sub - model.log(state, c), (path, c)) for c, sub in choices]
             if ch in GAPS:
-                options.append((state, score + DROPPED, path))
-            elif ch == before and ch * 3 in seen[max(0, i - 2):i + 3]:
-                options.append((state, score + COLLAPSED, path))
+                options.append((state, -DROPPED, path))
+            elif i and ch == seen[i - 1] and ch * 3 in seen[max(0, i - 2):i + 3]:
+                options.append((state, -COLLAPSED, path))
             if not ch.isalpha():
-                options.append(ended)
-            for after, value, way in options:
-                if after not in nxt or value > nxt[after][0]:
-                    nxt[after] = (value, way)
-        best, before = nxt, ch
-    path = max(((score + ending(model, state), path) for state, (score, path) in best.items()), key=lambda x: x[0])[1]
+                options.append((EDGE, -ending(model, state) - (LITERAL if choices else 0.0), (path, " ")))
+        for after, more, way in options:
+            if (i + 1, after) not in done:
+                order += 1
+                heapq.heappush(queue, (cost + more, -order, i + 1, after, way))
     out = []
     while path:
         path, c = path
