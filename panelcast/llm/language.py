@@ -11,13 +11,12 @@ How far 2 to 4 can be trusted is not assumed but counted: grouped sums over all
 pages of the languages that their texts alone suggest.
 
 A page without text is judged by the rest, one without anything by the overall
-shares.  Null addresses and markup count as missing evidence.  Every row is
+shares.  If no document has a language, no page gets one.  Null addresses and markup count as missing evidence.  Every row is
 returned, repeated ones too.
 """
 
 from __future__ import annotations
 
-import html as markup
 import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .markup import visible_text
 from .tables import corpus_table, stored
 from .text import LOWER, column_bytes, slices
 
@@ -37,8 +37,8 @@ WEIGHT = 0.25
 # Pages that a domain or a host needs to weigh as much as the level above it.
 DOMAIN_STRENGTH, HOST_STRENGTH = 10.0, 5.0
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-_DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-z]{2,3})", re.I)
+_HTML = re.compile(r"<html\b[^>]*", re.I)
+_DECLARED = re.compile(r"\blang\s*=\s*[\"']?\s*([a-z]{2,3})", re.I)
 
 
 def gram_buckets(buf: np.ndarray) -> np.ndarray:
@@ -85,9 +85,10 @@ def page_evidence(pages: DataFrame, names: list[str], model: np.ndarray) -> Data
         for batch, _, _ in slices(batches, "html"):
             texts, declared, hosts = [], [], []
             for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
-                found = _DECLARED.search(page or "")
+                tag = _HTML.search(page or "")
+                found = tag and _DECLARED.search(tag[0])
                 declared.append(found[1].lower() if found else None)
-                texts.append(markup.unescape(_HIDDEN.sub(" ", page or "")))
+                texts.append(visible_text(page or ""))
                 hosts.append(host_of(url))
             buf, offs = column_bytes(pa.array(texts, pa.string()))
             grams = gram_buckets(buf)
@@ -119,7 +120,8 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """(page_id, lang, confidence, text_lang, declared) of every page."""
     names, model = text_model(docs)
     if not names:
-        raise ValueError("no document has a language to learn from")
+        return pages.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("confidence"),
+                            F.lit(None).cast("string").alias("text_lang"), F.lit(None).cast("string").alias("declared"))
     size = len(names)
     seen = stored(page_evidence(pages, names, model), "page_evidence")
     best = F.array_position("likelihood", F.array_max("likelihood")).cast("int") - 1

@@ -37,6 +37,10 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Digits, letters and every byte of a character beyond ASCII.
+ALPHANUMERIC = np.zeros(256, dtype=bool)
+ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
+
 _POWERS: dict[int, np.ndarray] = {}
 
 
