@@ -8,8 +8,8 @@ only runs of known words are walked.
 
 Items are taken in blocks of at most ``BLOCK_BYTES`` of text, so what is sent to
 the workers has a fixed bound; more blocks mean more passes.  Null or wordless
-texts have no words and no windows.  Repeated items count once per item_id, and
-repeated documents are each reported.
+texts have no words and no windows.  Repeated items count once per item_id (the
+empty string for a null one), and repeated documents are each reported.
 """
 
 from __future__ import annotations
@@ -25,15 +25,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from .tables import corpus_table, stored
-from .text import LOWER, hashed_words, prefix_hash, slices, span_hash, word_spans
+from .text import ALPHANUMERIC, LOWER, hashed_words, prefix_hash, slices, span_hash, word_spans
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
 
-# Digits, letters and every byte of a character beyond ASCII.
-WORD = np.zeros(256, dtype=bool)
-WORD[48:58] = WORD[65:91] = WORD[97:123] = WORD[128:] = True
-
 
 class ItemAutomaton:
     """Generalised suffix automaton over word ids with the items of every window."""
@@ -159,39 +155,50 @@ def item_automata(benchmark: DataFrame, window: int = WINDOW) -> Iterator[ItemAu
             .select(F.col("item_id").cast("string").alias("item_id"), "text").toArrow()
         items = []
         for batch, buf, offs in slices(part.to_batches()):
-            words, first = hashed_words(buf, offs, WORD)
-            items += [(str(i), words[a:z]) for i, a, z in
+            words, first = hashed_words(buf, offs, ALPHANUMERIC)
+            items += [("" if i is None else str(i), words[a:z]) for i, a, z in
                       zip(batch.column("item_id").to_pylist(), first[:-1], first[1:])]
         yield ItemAutomaton(items, window)
 
 
 # What a search adds to a document: hit words as [start, end) byte spans of the text.
-FOUND = {"n_words": "long", "n_hit": "long", "item_ids": "array<string>",
-         "hit_start": "array<long>", "hit_end": "array<long>"}
+FOUND = {"n_words": T.LongType(), "n_hit": T.LongType(), "item_ids": T.ArrayType(T.StringType()),
+         "hit_start": T.ArrayType(T.LongType()), "hit_end": T.ArrayType(T.LongType())}
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the columns of ``FOUND``; columns of those names are replaced."""
-    spark = docs.sparkSession
     docs = docs.drop(*FOUND)
-    out = None
-    for automaton in item_automata(benchmark, window):
-        held = spark.sparkContext.broadcast(automaton)
+    return _search(docs, benchmark, window).select(*_columns(docs), *FOUND)
+
+
+def _columns(docs: DataFrame) -> list:
+    """The columns of ``docs`` in what a search returns."""
+    return [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, max_coverage: float | None = None) -> DataFrame:
+    """(doc, text) and the columns of ``FOUND``; given ``max_coverage``, no more than the text that is left."""
+    spark = docs.sparkSession
+    docs = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
+    automata = [spark.sparkContext.broadcast(a) for a in item_automata(benchmark, window)]
+    for automaton in automata[:-1]:
         # Later blocks add to what earlier ones found, on a stored table.
-        out = search_pass(docs if out is None else stored(out, "searched"), held)
-    return out
+        docs = stored(search_pass(docs, automaton), "searched")
+    return search_pass(docs, automata[-1], max_coverage)
 
 
-def search_pass(docs: DataFrame, automaton) -> DataFrame:
-    schema = T.StructType([f for f in docs.schema if f.name not in FOUND])
-    for name, kind in FOUND.items():
-        schema = schema.add(name, T._parse_datatype_string(kind))
+def search_pass(docs: DataFrame, automaton, max_coverage: float | None = None) -> DataFrame:
+    """Search (doc, text) for one block of items, on top of what earlier passes found."""
+    schema = T.StructType([docs.schema["doc"], docs.schema["text"]])
+    for name, kind in FOUND.items() if max_coverage is None else ():
+        schema = schema.add(name, kind)
     arrow = to_arrow_schema(schema)
     again = "item_ids" in docs.columns
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, buf, offs in slices(batches):
-            start, end, first = word_spans(buf, offs, WORD)
+            start, end, first = word_spans(buf, offs, ALPHANUMERIC)
             hit, found = automaton.value.search(span_hash(prefix_hash(LOWER[buf]), start, end), first)
             items = [sorted(found.get(r, ())) for r in range(batch.num_rows)]
             if again:
@@ -203,13 +210,20 @@ def search_pass(docs: DataFrame, automaton) -> DataFrame:
                         hit[span] = True
             words = np.flatnonzero(hit)
             at = np.searchsorted(words, first)
+            doc, text = batch.column("doc").cast(arrow.field("doc").type), batch.column("text")
+            if max_coverage is not None:
+                texts = text.to_pylist()
+                for r in np.flatnonzero(np.diff(at)):
+                    own = words[at[r]:at[r + 1]]
+                    texts[r] = without_spans(texts[r], (start[own] - offs[r]).tolist(), (end[own] - offs[r]).tolist())
+                kept = pa.array(np.diff(at) <= max_coverage * np.diff(first))
+                yield pa.record_batch([doc, pa.array(texts, arrow.field("text").type)], schema=arrow).filter(kept)
+                continue
             base = np.repeat(offs[:-1], np.diff(at))
             spans = lambda x: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x[words] - base, pa.int64()))
-            cols = {f.name: batch.column(f.name) for f in arrow if f.name not in FOUND}
-            cols |= {"n_words": np.diff(first), "n_hit": np.diff(at), "item_ids": pa.array(items, pa.list_(pa.string())),
-                     "hit_start": spans(start), "hit_end": spans(end)}
-            yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c.cast(f.type)
-                                   for f, c in zip(arrow, cols.values())], schema=arrow)
+            yield pa.record_batch([doc, text.cast(arrow.field("text").type), pa.array(np.diff(first)), pa.array(np.diff(at)),
+                                   pa.array(items, pa.list_(pa.string())), spans(start).cast(arrow.field("hit_start").type),
+                                   spans(end).cast(arrow.field("hit_end").type)], schema=arrow)
 
     return docs.mapInArrow(search, schema)
 
@@ -222,21 +236,7 @@ def remove_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     between.  Documents of which more than ``max_coverage`` of the words are hit
     are dropped.  All other rows and columns stay as they are.
     """
-    found = find_items(docs, benchmark, window) \
-        .filter((F.col("n_hit") == 0) | (F.col("n_hit") <= max_coverage * F.col("n_words")))
-    schema = T.StructType([f for f in found.schema if f.name not in FOUND])
-    arrow = to_arrow_schema(schema)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for r, (starts, ends) in enumerate(zip(batch.column("hit_start"), batch.column("hit_end"))):
-                if len(starts):
-                    texts[r] = without_spans(texts[r], starts.as_py(), ends.as_py())
-            yield pa.record_batch([pa.array(texts, f.type) if f.name == "text" else batch.column(f.name).cast(f.type)
-                                   for f in arrow], schema=arrow)
-
-    return found.mapInArrow(cut, schema)
+    return _search(docs, benchmark, window, max_coverage).select(*_columns(docs))
 
 
 def without_spans(text: str, starts: list[int], ends: list[int]) -> str:
@@ -244,7 +244,7 @@ def without_spans(text: str, starts: list[int], ends: list[int]) -> str:
     raw = text.encode()
     kept, at = [], 0
     for i, (a, b) in enumerate(zip(starts, ends)):
-        joined = i and not WORD[np.frombuffer(raw[ends[i - 1]:a], np.uint8)].any()
+        joined = i and not ALPHANUMERIC[np.frombuffer(raw[ends[i - 1]:a], np.uint8)].any()
         if not joined:
             kept.append(raw[at:a])
         at = b

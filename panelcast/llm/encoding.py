@@ -10,6 +10,7 @@ times faster on natural text.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -42,6 +43,8 @@ KNOWN_PIECES = 1_000_000
 
 @lru_cache(maxsize=4)
 def tokenizer(path: str):
+    # Spark runs one worker for each core; threads of its own would only keep more memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     return Tokenizer.from_file(path)
 

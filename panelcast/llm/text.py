@@ -8,6 +8,7 @@ executor and every run computes the same values.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,18 +74,29 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches so that each holds at most ``limit`` text bytes, or a single row.
 
-    Arrow keeps the memory of finished batches for later ones; it is given back
-    here, as a worker process shares its executor's memory with others.
+    Finished batches give their memory back, as a worker process shares its
+    executor's memory with others and outlives the task.
     """
-    pool = pa.default_memory_pool()
     for batch in batches:
-        pool.release_unused()
+        release_memory()
         buf, offs = column_bytes(batch.column(column))
         row, n = 0, batch.num_rows
         while row < n:
             end = max(row + 1, int(np.searchsorted(offs, offs[row] + limit, side="right")) - 1)
             yield batch.slice(row, end - row), buf[offs[row]:offs[end]], offs[row:end + 1] - offs[row]
             row = end
+        del batch, buf, offs
+    release_memory()
+
+
+# Where the C library can return freed memory to the system, it does so only on request.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
 
 
 def prefix_hash(buf: np.ndarray) -> np.ndarray:

@@ -87,9 +87,11 @@ def test_benchmark_passages_are_cut(spark):
     item = "one two three four five six seven eight nine ten eleven"
     clean = " ".join(f"w{i}" for i in range(30))
     rows = [(1, f"{clean} {item}, {clean}", 7), (2, clean, 8), (3, item, 9), (4, None, 1)]
+    # A column that has the name of one of the search's own stays as well.
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_hit int")
-    kept = decontamination.remove_items(docs.withColumnRenamed("n_hit", "extra"), spark.createDataFrame([(1, item)], "item_id long, text string"))
-    got = {r.doc_id: (r.text, r.extra) for r in kept.collect()}
+    kept = decontamination.remove_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns
+    got = {r.doc_id: (r.text, r.n_hit) for r in kept.collect()}
     assert got == {1: (f"{clean} , {clean}", 7), 2: (clean, 8), 4: (None, 1)}
 
 
