@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,30 @@ def test_global_training_lowers_loss(spark):
     assert res.losses[-1] < res.losses[0] * 0.5
 
 
+def test_many_partitions_learn_as_well_as_one(spark):
+    """A planted yearly pattern on 20 partitions, against repeat-last-year and sequential training."""
+    rng = np.random.default_rng(5)
+    n, t = 20 * 256, np.arange(91)
+    phase, size = rng.uniform(0, 2 * np.pi, (2, n, 1)), rng.uniform(0.05, 0.4, (2, n, 1))
+    y = 1 + sum(size[k] * np.sin(2 * np.pi * (k + 1) * t / 52 + phase[k]) for k in range(2)) + 0.04 * rng.standard_normal((n, 91))
+    x, y, w = y[:, :52], y[:, 52:], np.where(np.arange(39) % 13, 1.0, 5.0) * np.ones((n, 1))
+    net, held = neural.DLinear(), slice(0, 1000)
+    loss = lambda pred: neural.masked_loss_grad(pred, y[held], w[held])[0]
+
+    alone = net.init(42)
+    m, v = ({k: np.zeros_like(a) for k, a in alone.items()} for _ in range(2))
+    steps = [order[a:a + 64] for order in (rng.permutation(n) for _ in range(40)) for a in range(0, n, 64)]
+    for step, i in enumerate(steps, start=1):
+        pred, cache = net.forward(alone, x[i])
+        neural.Adam(1e-3).step(alone, net.backward(alone, cache, neural.masked_loss_grad(pred, y[i], w[i])[1]), m, v, step)
+
+    rows = pd.DataFrame({"i": range(n), "x": list(x), "y": list(y), "w": list(w)})
+    windows = spark.createDataFrame(rows, "i int, x array<double>, y array<double>, w array<double>").repartitionByRange(20, "i")
+    got = neural.train_global(windows, net, epochs=40, batch_size=64)
+    reached = loss(net.forward(got.params, x[held])[0])
+    assert reached < loss(x[held, :39]) and reached < 1.1 * loss(net.forward(alone, x[held])[0])
+
+
 def test_additive_recovers_planted_store():
     dates = [D("2010-02-05") + dt.timedelta(weeks=i) for i in range(143)]
     days = np.array([(d - D("1970-01-01")).days for d in dates], dtype=float)
