@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ..functions.calendar import is_friday, lit_date
 from ..operators.covariates import store_side_table
 from ..session import new_run_dir
-from ..sources.history import clean_history, quarantine
+from ..sources.history import clean_history, histories_as_of, normalise_sales, quarantine
 from ..sources.sinks import write_table
+from ..sources.tables import Tables
 from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
 from .enrichment import back_to_rows
@@ -78,3 +79,31 @@ def prepare_store_covariates(spark: SparkSession, data_dir: str,
     side = store_side_table(inp.store_weeks, inp.store_info)
     write_table(side, f"{run}/side")
     return spark.read.parquet(f"{run}/side")
+
+
+def point_in_time_training_sets(spark: SparkSession, data_dir: str,
+                                dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
+    """What each backtest may train on: the clean history as delivered when its validation began.
+
+    A backtest on today's history also sees corrections that came later.  These
+    sets leave them out, so a later delivery never changes an old result.
+    """
+    return histories_as_of(Inputs(spark, data_dir, dates).raw_sales, dates.valid_starts())
+
+
+CSV_TABLES = ("weekly_sales", "score_rows", "store_weeks", "store_info")
+
+
+def import_csv_dataset(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the four plain CSV files of a data set into typed tables; return the history.
+
+    All files are opened and their columns checked before anything is written.
+    Rows are taken as they are: cleaning is left to the ingest jobs.  The history
+    has no delivery times.
+    """
+    source = Tables(spark, csv_dir, "csv")
+    tables = {name: source.read(name) for name in CSV_TABLES}
+    run = new_run_dir(spark, "import_csv_dataset")
+    for name, rows in tables.items():
+        write_table(normalise_sales(rows) if name == "weekly_sales" else rows, f"{run}/{name}.parquet")
+    return spark.read.parquet(f"{run}/weekly_sales.parquet").drop("loaded_at")

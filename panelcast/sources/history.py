@@ -16,6 +16,8 @@ reuse that one partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,28 @@ def latest_per_cell(usable: DataFrame) -> DataFrame:
             .select(*CELL_KEY, "r.Weekly_Sales", "r.IsHoliday", "r.loaded_at"))
 
 
+def histories_as_of(raw: DataFrame, starts: list[dt.date]) -> DataFrame:
+    """The clean history as it stood when each of several periods began.
+
+    For every date in ``starts`` (column ``valid_start``) only rows dated before
+    it and delivered before its midnight (UTC) exist; of these each cell keeps
+    its latest value.  All past states come from one aggregation: a cell carries
+    one running maximum for each start, so the deliveries are shuffled once,
+    however many starts there are.
+    """
+    rows = usable_rows(raw).filter((F.col("Date") < F.lit(max(starts))) & F.col("loaded_at").isNotNull())
+    delivery = F.struct("loaded_at", "Weekly_Sales", "IsHoliday")
+
+    def known(start: dt.date) -> Column:
+        midnight = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
+        return (F.col("Date") < F.lit(start)) & (F.unix_micros("loaded_at") < int(midnight.timestamp()) * 1_000_000)
+
+    states = rows.groupBy(*CELL_KEY).agg(F.array(*[
+        F.struct(F.lit(s).alias("valid_start"), F.max(F.when(known(s), delivery)).alias("r")) for s in starts]).alias("states"))
+    return (states.select(*CELL_KEY, F.inline(F.filter("states", lambda s: s["r"].isNotNull())))
+            .select("valid_start", *CELL_KEY, "r.Weekly_Sales", "r.IsHoliday"))
+
+
 def clean_history(raw: DataFrame, partition: bool = True) -> DataFrame:
     """The clean history H: usable rows reduced to the latest value per cell.
 

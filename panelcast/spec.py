@@ -75,5 +75,9 @@ class BacktestDates:
             out.append(Fold(self.n_folds - k + 1, start, end))
         return out
 
+    def valid_starts(self) -> list[dt.date]:
+        """First validation week of the year-back split and of each fold."""
+        return [self.dev_valid_start, *(f.valid_start for f in self.expanding_folds())]
+
 
 DEFAULT_DATES = BacktestDates()

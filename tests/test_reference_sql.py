@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import pytest
 
-from panelcast.plans import (baseline, calendar, enrichment, hierarchy, ingest, profiles,
+from panelcast.plans import (baseline, calendar, enrichment, features, hierarchy, ingest, profiles,
                              scoring, series)
 from panelcast.plans.common import reference_sql, reference_sql_names
 
 from .oracle import assert_same
 
-MODULES = (baseline, calendar, enrichment, hierarchy, ingest, profiles, scoring, series)
+MODULES = (baseline, calendar, enrichment, features, hierarchy, ingest, profiles, scoring, series)
 
 
 def job(name: str):
@@ -32,6 +32,7 @@ def test_matches_reference_sql_small(spark, sf0001, name):
 ODD = ["ingest_sales_history", "seasonal_naive_year_back", "seasonal_naive_fold_wmae",
        "duplicate_cells", "ingest_scoring_rows", "prepare_store_covariates",
        "imputed_series_statistics", "top_down_allocation", "training_windows",
+       "point_in_time_training_sets", "multi_lag_features",
        "scale_histogram", "grid_seasonal_naive_forecast", "window_patches"]
 
 
