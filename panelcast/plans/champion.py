@@ -1,12 +1,12 @@
 """Champion selection across model families and batch scoring with the champion.
 
-Selection runs the year-back backtest of every family cheap enough to run in
-one job (seasonal naive, per-store additive, decomposition-linear), each of
-which appends its score to the run-results table, then ranks the latest
-year-back score of every family found there (boosted trees too, when an
-earlier run logged them, and the residual-stack and patch-attention
-networks after their tuning jobs ran).  Batch scoring refits the champion on all history,
-saves its state, reloads it and scores every requested row.
+Selection runs the year-back backtest of each family it is told to run and ranks
+the newest year-back score of every family in the run-results table, so families
+whose search takes long can be searched by jobs of their own.  The winner is then
+fitted on all history, and its state is saved and entered in the same table.
+
+Batch scoring looks up that entry, loads the state and scores every requested
+row; it trains nothing.
 """
 
 from __future__ import annotations
@@ -14,30 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..models.attention import PatchAttention
 from ..models.neural import DLinear, NBeats, forecast, params_from_frame
 from ..operators.hierarchy import allocate, department_shares
 from ..operators.naive import fit_naive_state, score_naive
 from ..session import new_run_dir
-from ..sources.sinks import read_run_results, write_table
+from ..sources.sinks import append_run_results, materialize, metric_records, read_run_results, search_id, write_table
 from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from . import additive, baseline, neural, scoring, trees
 from .common import Inputs
 from .enrichment import back_to_rows, requested_cells
 
-FAMILIES = ("seasonal_naive", "store_additive", "decomposition_linear", "residual_stack",
-            "patch_attention", "boosted_trees")
-
+# The split under which the winner's saved state stands in the run-results table.
+CHAMPION = "champion"
 
-def run_year_backs(spark: SparkSession, data_dir: str, dates: BacktestDates) -> None:
-    baseline.seasonal_naive_year_back(spark, data_dir, dates)
-    additive.store_additive_year_back(spark, data_dir, dates)
-    neural.decomposition_kernel_search(spark, data_dir, dates=dates)
+# The year-back search of each family, and those that are quick enough to run with every selection.
+SEARCHES = {
+    "seasonal_naive": baseline.seasonal_naive_year_back,
+    "store_additive": additive.store_additive_year_back,
+    "decomposition_linear": neural.decomposition_kernel_search,
+    "residual_stack": neural.residual_stack_training,
+    "patch_attention": neural.patch_attention_training,
+    "boosted_trees": trees.boosted_tree_year_back,
+}
+QUICK = ("seasonal_naive", "store_additive", "decomposition_linear")
+SERIES_MODELS = ("decomposition_linear", "residual_stack", "patch_attention")
 
 
 def ranked_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's best year-back score among its latest search over ``data_dir``."""
     rr = read_run_results(spark).filter(
-        (F.col("split") == "year_back") & (F.col("metric") == "wmae") & F.col("model").isin(*FAMILIES)
+        (F.col("split") == "year_back") & (F.col("metric") == "wmae") & F.col("model").isin(*SEARCHES)
         & F.col("value").isNotNull() & (F.col("data_set") == data_dir))
     per_run = rr.withColumn("_t", F.max("logged_at").over(Window.partitionBy("model", "run_id")))
     newest = per_run.withColumn("_r", F.dense_rank().over(
@@ -51,64 +58,92 @@ def ranked_families(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("model", "config", "wmae", "rank", "champion")
 
 
-def champion_selection(spark: SparkSession, data_dir: str,
-                       dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
-    """Families ranked by year-back WMAE; the first is the champion."""
-    Inputs(spark, data_dir, dates)
-    run_year_backs(spark, data_dir, dates)
+def champion_selection(spark: SparkSession, data_dir: str, dates: BacktestDates = DEFAULT_DATES,
+                       families: tuple = QUICK) -> DataFrame:
+    """Families ranked by year-back WMAE; the first is the champion, fitted on all history and saved.
+
+    ``families`` are searched now; the others count with their newest logged score.
+    """
+    inp = Inputs(spark, data_dir, dates)
+    for family in families:
+        SEARCHES[family](spark, data_dir, dates=dates)
     run = new_run_dir(spark, "champion_selection")
     write_table(ranked_families(spark, data_dir), f"{run}/ranking")
-    return spark.read.parquet(f"{run}/ranking")
+    ranking = spark.read.parquet(f"{run}/ranking")
+    best = ranking.filter("champion")
+    winner = best.first()
+    save_champion(inp, winner["model"], winner["config"], f"{run}/state")
+    append_run_results(metric_records(best, winner["model"], CHAMPION, winner["config"], {}, state_path=f"{run}/state"),
+                       search_id(run), data_dir)
+    return ranking
+
+
+def network(family: str, config: str):
+    """The network that a configuration name stands for."""
+    if family == "residual_stack":
+        blocks, width = neural.RESIDUAL_GRID[int(config.split("_")[-1]) - 1]
+        return NBeats(n_blocks=blocks, width=width)
+    if family == "patch_attention":
+        return PatchAttention(*neural.patch_config(config), neural.PATCH_HEADS)
+    return DLinear(kernel=int(config.split("_")[-1]))
 
 
-def champion_predictions(inp: Inputs, family: str, config: str, run: str) -> DataFrame:
-    """Every requested row with ``p`` from the family refitted on all history."""
+def save_champion(inp: Inputs, family: str, config: str, path: str) -> None:
+    """Fit a family on all history and save in ``path`` all that scoring needs."""
     spark = inp.spark
-    h = inp.history
-    rows = requested_cells(inp.score_rows)
     if family == "seasonal_naive":
-        scoring.save_state(fit_naive_state(h), f"{run}/state")
-        return score_naive(rows, scoring.load_state(spark, f"{run}/state"))
+        scoring.save_state(fit_naive_state(inp.history), path)
+    elif family == "store_additive":
+        write_table(additive.store_additive_final_forecast(spark, inp.tables.data_dir, inp.dates), f"{path}/store_forecast")
+        write_table(department_shares(inp.history), f"{path}/shares")
+    elif family == "patch_attention":
+        neural.patch_attention_final(inp, config, path)
+    elif family in SERIES_MODELS:
+        net = network(family, config)
+        batch = neural.SMALL_BATCH if family == "residual_stack" else 1024
+        neural.save_network(inp, net, neural.train_final(inp, net, batch, neural.EPOCHS, path, config).params, path)
+    elif family == "boosted_trees":
+        trees.refit(inp, trees.LEAF_LIMITED if config == "leaf_limited" else trees.DEFAULT, path)
+    else:
+        raise ValueError(f"no saved state for {family}")
+    if family in SERIES_MODELS:
+        # A series model counts its steps from the last week it has seen.
+        write_table(spark.createDataFrame([(inp.last_week,)], "last_week date"), f"{path}/origin")
+
+
+def champion_predictions(inp: Inputs, family: str, config: str, path: str) -> DataFrame:
+    """``p`` for every requested cell from the state saved in ``path``."""
+    spark, rows = inp.spark, requested_cells(inp.score_rows)
+    saved = lambda name: spark.read.parquet(f"{path}/{name}")
+    if family == "seasonal_naive":
+        return score_naive(rows, scoring.load_state(spark, path))
     if family == "store_additive":
-        fc = additive.store_additive_final_forecast(spark, inp.tables.data_dir, inp.dates)
-        write_table(fc, f"{run}/store_forecast")
-        write_table(department_shares(h), f"{run}/shares")
-        out = allocate(rows, spark.read.parquet(f"{run}/store_forecast"),
-                       spark.read.parquet(f"{run}/shares"))
-        return out.withColumn("p", F.col("yhat"))
-    if family in ("decomposition_linear", "residual_stack"):
-        if family == "residual_stack":
-            blocks, width = neural.RESIDUAL_GRID[int(config.split("_")[-1]) - 1]
-            net = NBeats(n_blocks=blocks, width=width)
-        else:
-            net = DLinear(kernel=int(config.split("_")[-1]) if config.startswith("kernel_") else 13)
-        res = neural.train_final(inp, net, 1024, neural.EPOCHS, run, config)
-        neural.save_network(inp, net, res.params, run)
-        params = params_from_frame(spark.read.parquet(f"{run}/weights"))
-        write_table(forecast(spark.read.parquet(f"{run}/context"), net, params), f"{run}/forecast")
-        ans = neural.answer_by_step(rows.select(*CELL_KEY),
-                                    spark.read.parquet(f"{run}/forecast"), F.lit(inp.last_week))
-        return rows.join(ans, list(CELL_KEY), "left").withColumn(
-            "p", F.coalesce("yhat", F.lit(0.0)))
-    if family == "patch_attention":
-        fc = neural.patch_attention_final(inp, config, run)
-        ans = neural.answer_by_step(rows.select(*CELL_KEY), fc, F.lit(inp.last_week))
-        return rows.join(ans, list(CELL_KEY), "left").withColumn(
-            "p", F.coalesce("yhat", F.lit(0.0)))
+        return allocate(rows, saved("store_forecast"), saved("shares")).withColumn("p", F.col("yhat"))
     if family == "boosted_trees":
-        trees.refit(inp, trees.DEFAULT, run)
-        return trees.saved_predictions(inp, trees.DEFAULT, run)
-    raise ValueError(f"no batch scorer for {family}")
+        return trees.saved_predictions(inp, path)
+    fc = materialize(forecast(saved("context"), network(family, config), params_from_frame(saved("weights"))), "champion_forecast")
+    answers = neural.answer_by_step(rows.select(*CELL_KEY), fc, F.lit(saved("origin").first()["last_week"]))
+    return rows.join(answers, list(CELL_KEY), "left").withColumn("p", F.coalesce("yhat", F.lit(0.0)))
+
+
+def saved_champion(spark: SparkSession, data_dir: str):
+    """The newest champion entered for ``data_dir`` (model, config, state_path), or None."""
+    return read_run_results(spark).filter((F.col("split") == CHAMPION) & (F.col("data_set") == data_dir)) \
+        .orderBy(F.desc("logged_at")).first()
 
 
 def champion_batch_scoring(spark: SparkSession, data_dir: str,
                            dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
-    """Score every raw requested row with the champion; write submission and summaries."""
+    """Score every raw requested row with the saved champion; write submission and summaries.
+
+    Only where no champion was ever chosen for this data set is one selected first.
+    """
     inp = Inputs(spark, data_dir, dates)
-    ranking = champion_selection(spark, data_dir, dates)
-    champ = ranking.filter("champion").first()
+    if saved_champion(spark, data_dir) is None:
+        champion_selection(spark, data_dir, dates)
+    champion = saved_champion(spark, data_dir)
     run = new_run_dir(spark, "champion_batch_scoring")
-    scored = champion_predictions(inp, champ["model"], champ["config"], run)
+    scored = champion_predictions(inp, champion["model"], champion["config"], champion["state_path"])
     rows = back_to_rows(inp.score_rows, scored.select(*CELL_KEY, "p"))
     out = scoring.finish_submission(spark, inp.score_rows, rows, run)
     pred = spark.read.parquet(f"{run}/predictions")

@@ -8,7 +8,9 @@ validation rows; scores are appended to the run-results table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,10 @@ OBJECTIVE_GRID = {
 }
 
 
+LEAF_LIMITED = trees.TreeParams(n_trees=2000, learning_rate=0.05, leaves=127, min_rows_per_leaf=20)
+FITS_AT_ONCE = 3
+
+
 def feature_rows(inp: Inputs, fitted: DataFrame, rows: DataFrame, keep=()) -> DataFrame:
     state = fit_feature_state(fitted, inp.store_weeks, inp.store_info, inp.holiday_weeks)
     out = transform(rows, state, inp.dates.origin, keep=keep)
@@ -58,14 +64,9 @@ def fit_and_score(inp: Inputs, fitted: DataFrame, valid: DataFrame, params: tree
     The training matrix is written once, so boosting iterations read it
     instead of recomputing the feature joins.
     """
-    run = run or new_run_dir(inp.spark, "boosted_trees")
-    train = feature_rows(inp, fitted, fitted, keep=("Weekly_Sales",))
-    train = materialize(train, "boosted_trees", f"train_{uuid.uuid4().hex[:12]}", run)
+    train, valid = stored_matrices(inp, fitted, valid, run or new_run_dir(inp.spark, MODEL))
     model = trees.fit(train, params, features)
-    val = feature_rows(inp, fitted, valid, keep=("Weekly_Sales",))
-    pred = trees.predict(model, val)
-    return model, pred.select(*CELL_KEY, F.col("Weekly_Sales").alias("y"), "w",
-                              "yhat")
+    return model, scored(model, valid)
 
 
 def score(pred: DataFrame) -> DataFrame:
@@ -90,6 +91,23 @@ def boosted_tree_year_back(spark: SparkSession, data_dir: str, params: trees.Tre
     return pred
 
 
+def leaf_limited_tree_training(spark: SparkSession, data_dir: str, params: trees.TreeParams = LEAF_LIMITED,
+                               dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
+    """How many splits of the leaf-limited year-back model use each feature, fewest first.
+
+    The year-back error is logged with the folder of the model refitted on all history.
+    """
+    inp = Inputs(spark, data_dir, dates)
+    run = new_run_dir(spark, "leaf_limited_tree_training")
+    model, pred = fit_and_score(inp, dev_train(inp.history, dates), dev_valid(inp.history, dates), params, run=run)
+    trees.save(spark, model, f"{run}/year_back_model")
+    result = materialize(score(pred), MODEL, "score", run)
+    refit(inp, params, run)
+    append_run_results(metric_records(result, MODEL, "year_back", "leaf_limited", params.as_dict(), state_path=run),
+                       search_id(run), data_dir)
+    return trees.split_counts(spark, f"{run}/year_back_model")
+
+
 def feature_importance(spark: SparkSession, data_dir: str, params: trees.TreeParams = DEFAULT,
                        dates: BacktestDates = DEFAULT_DATES):
     inp = Inputs(spark, data_dir, dates)
@@ -137,32 +155,48 @@ def boosted_tree_feature_ablation(spark: SparkSession, data_dir: str,
     return out
 
 
-def fold_search(inp: Inputs, grid: dict, job: str, loss_names: bool = False) -> DataFrame:
-    h = inp.history
-    run = new_run_dir(inp.spark, job)
-    parts = []
-    for config, params in grid.items():
-        for f in inp.dates.expanding_folds():
-            fitted = h.filter(F.col("Date") < F.lit(f.valid_start))
-            valid = h.filter(F.col("Date").between(F.lit(f.valid_start), F.lit(f.valid_end)))
-            _, pred = fit_and_score(inp, fitted, valid, params, run=run)
-            s = materialize(score(pred).select(
-                F.lit(config).alias("config"), F.lit(f.fold).alias("fold"),
-                F.lit(params.loss).alias("loss"), "wmae"), job, f"score_{config}_{f.fold}", run)
-            append_run_results(metric_records(s, MODEL, f"fold_{f.fold}", str(config),
-                                              params.as_dict()), search_id(run), inp.tables.data_dir)
-            parts.append(s)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    mean = F.avg("wmae").over(Window.partitionBy("config"))
-    out = out.withColumn("mean_wmae", mean)
-    best = out.select("config", "mean_wmae").distinct().orderBy("mean_wmae", "config").limit(1) \
-        .select(F.col("config").alias("_best"))
-    out = out.crossJoin(F.broadcast(best)).withColumn("best", F.col("config") == F.col("_best"))
-    cols = ["config", "fold", "loss", "wmae", "mean_wmae", "best"] if loss_names else \
-        ["config", "fold", "wmae", "mean_wmae", "best"]
-    return out.select(*[F.col(c).cast("int") if c in ("config", "fold") else F.col(c) for c in cols])
+def stored_matrices(inp: Inputs, fitted: DataFrame, valid: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
+    """Training and validation features with state from ``fitted``, written once for any number of fits."""
+    rows = lambda part: feature_rows(inp, fitted, part, keep=("Weekly_Sales",))
+    name = uuid.uuid4().hex[:12]
+    return (materialize(rows(fitted), MODEL, f"train_{name}", run), materialize(rows(valid), MODEL, f"valid_{name}", run))
+
+
+def scored(model: trees.TreeModel, valid: DataFrame) -> DataFrame:
+    return trees.predict(model, valid).select(*CELL_KEY, F.col("Weekly_Sales").alias("y"), "w", "yhat")
+
+
+def fold_search(inp: Inputs, grid: dict, job: str, loss_names: bool = False, at_once: int = FITS_AT_ONCE) -> DataFrame:
+    """Fit every setting of ``grid`` on every fold; the lowest mean error is best.
+
+    A fold's features are stored once.  Several fits run at a time, each in its own
+    scheduler pool: a tree level is a short job that leaves most of a cluster idle.
+    """
+    spark, h = inp.spark, inp.history
+    run = new_run_dir(spark, job)
+    folds = {f.fold: stored_matrices(inp, h.filter(F.col("Date") < F.lit(f.valid_start)),
+                                     h.filter(F.col("Date").between(F.lit(f.valid_start), F.lit(f.valid_end))), run)
+             for f in inp.dates.expanding_folds()}
+
+    def fit_one(config: int, fold: int) -> tuple:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"{job}_{config}_{fold}")
+        train, valid = folds[fold]
+        params = grid[config]
+        return config, fold, materialize(score(scored(trees.fit(train, params), valid)), job, f"score_{config}_{fold}", run)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        tasks = [pool.submit(inheritable_thread_target(spark)(fit_one), config, fold) for config in grid for fold in folds]
+        rows = []
+        # Results are appended one after another, as each fit ends.
+        for config, fold, result in (t.result() for t in tasks):
+            append_run_results(metric_records(result, MODEL, f"fold_{fold}", str(config), grid[config].as_dict()),
+                               search_id(run), inp.tables.data_dir)
+            rows.append((config, fold, grid[config].loss, result.first()["wmae"]))
+    out = spark.createDataFrame(rows, "config int, fold int, loss string, wmae double") \
+        .withColumn("mean_wmae", F.avg("wmae").over(Window.partitionBy("config")))
+    first = F.first("config").over(Window.orderBy("mean_wmae", "config").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    out = out.withColumn("best", F.col("config") == first)
+    return out if loss_names else out.drop("loss")
 
 
 def boosted_tree_fold_search(spark: SparkSession, data_dir: str,
@@ -185,12 +219,12 @@ def refit(inp: Inputs, params: trees.TreeParams, run: str) -> None:
     train = transform(h, state, inp.dates.origin, keep=("Weekly_Sales",)).withColumn(
         "w", holiday_weight(F.col("IsHoliday") == 1))
     train = materialize(train, MODEL, "refit_train", run)
-    trees.save(trees.fit(train, params), f"{run}/model")
+    trees.save(inp.spark, trees.fit(train, params), f"{run}/model")
 
 
-def saved_predictions(inp: Inputs, params: trees.TreeParams, run: str) -> DataFrame:
+def saved_predictions(inp: Inputs, run: str) -> DataFrame:
     """Every requested cell with ``p`` from the state and model that ``refit`` saved in ``run``."""
-    model = trees.load(f"{run}/model", params)
+    model = trees.load(inp.spark, f"{run}/model")
     state = load_feature_state(inp.spark, f"{run}/feature_state")
     feats = transform(requested_cells(inp.score_rows), state, inp.dates.origin)
     return trees.predict(model, feats).select(*CELL_KEY, F.coalesce("yhat", F.lit(0.0)).alias("p"))
@@ -202,5 +236,5 @@ def boosted_tree_submission(spark: SparkSession, data_dir: str, params: trees.Tr
     inp = Inputs(spark, data_dir, dates)
     run = new_run_dir(spark, "boosted_tree_submission")
     refit(inp, params, run)
-    rows = back_to_rows(inp.score_rows, saved_predictions(inp, params, run))
+    rows = back_to_rows(inp.score_rows, saved_predictions(inp, run))
     return finish_submission(spark, inp.score_rows, rows, run)

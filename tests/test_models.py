@@ -177,7 +177,7 @@ def test_tree_model_save_load_scores_identically(spark, small_tables, tmp_path):
     params = trees.TreeParams(n_trees=3, max_depth=2)
     model = trees.fit(train, params)
     a = [r.yhat for r in trees.predict(model, train).orderBy("Store", "Dept", "Date").collect()]
-    trees.save(model, str(tmp_path / "m"))
-    b = [r.yhat for r in trees.predict(trees.load(str(tmp_path / "m"), params), train)
+    trees.save(spark, model, str(tmp_path / "m"))
+    b = [r.yhat for r in trees.predict(trees.load(spark, str(tmp_path / "m")), train)
          .orderBy("Store", "Dept", "Date").collect()]
     assert a == b and all(v is not None for v in a)
