@@ -9,9 +9,9 @@ pair at the threshold is missed with probability ``MISS`` at every size.
 Links are then counted exactly inside each component, in blocks.  Equal vectors
 are one node from the start and count as linked with each other.
 
-Vectors are compared only under equal labels.  Null vectors or labels, zero
-vectors and those with null or non-finite components link with nothing, as do
-vectors of another length than their neighbours'.
+Vectors are compared only under equal labels and with vectors of their own length.
+Null vectors or labels, zero vectors and those with null or non-finite components
+link with nothing.
 """
 
 from __future__ import annotations
@@ -50,18 +50,17 @@ def planes(turn: int, size: int) -> np.ndarray:
 
 
 def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one common length scaled to length 1 in double precision, and which rows have one."""
+    """Vectors scaled to length 1 in double precision, short ones filled up with zeros, and how many components each has."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     rows = column.to_numpy(zero_copy_only=False)
-    sizes = np.array([-1 if r is None else len(r) for r in rows])
-    size = int(sizes.max(initial=0))
-    x = np.zeros((len(rows), max(size, 1)))
-    for i in np.flatnonzero(sizes == size):
-        x[i, :size] = rows[i]
-    norm = np.sqrt((x * x).sum(axis=1))
-    good = (sizes == size) & np.isfinite(norm) & (norm > 0)
-    x[good] /= norm[good, None]
-    return x, good
+    sizes = np.array([len(r) for r in rows], np.int64)
+    x = np.zeros((len(rows), max(int(sizes.max(initial=0)), 1)))
+    for size in np.unique(sizes):
+        of = np.flatnonzero(sizes == size)
+        x[of, :size] = np.stack(rows[of])
+    # The largest component goes first, so that no square overflows or vanishes.
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.sqrt((x * x).sum(axis=1, keepdims=True)), sizes
 
 
 def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -81,10 +80,12 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, _ = unit_rows(batch.column("embedding"))
+            x, sizes = unit_rows(batch.column("embedding"))
             for turn in range(turns):
-                signs = (x @ planes(turn, x.shape[1]) > 0).astype(np.int64)
-                codes = signs @ (np.int64(1) << np.arange(62, -1, -1))
+                codes = np.zeros(len(x), np.int64)
+                for size in np.unique(sizes):
+                    of = sizes == size
+                    codes[of] = (x[of, :size] @ planes(turn, size) > 0) @ (np.int64(1) << np.arange(62, -1, -1))
                 yield pa.record_batch({"turn": pa.array(np.full(len(x), turn), pa.int64()), "code": pa.array(codes),
                                        "id": batch.column("id"), "label": batch.column("label").cast(pa.string()),
                                        "size": batch.column("size"), "embedding": batch.column("embedding")})
@@ -95,12 +96,13 @@ def vector_components(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             # The last rows of a batch also meet the first of the next one.
             table = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
             n = table.num_rows
-            x, _ = unit_rows(table["embedding"])
+            x, sizes = unit_rows(table["embedding"])
             ids, turn = table["id"].to_numpy(), table["turn"].to_numpy()
             label = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
             a, b = [], []
             for k in range(1, min(WINDOW, n - 1) + 1):
-                near = (label[k:] == label[:-k]) & (turn[k:] == turn[:-k]) & (np.einsum("ij,ij->i", x[k:], x[:-k]) >= cosine)
+                near = (label[k:] == label[:-k]) & (turn[k:] == turn[:-k]) & (sizes[k:] == sizes[:-k]) \
+                    & (np.einsum("ij,ij->i", x[k:], x[:-k]) >= cosine)
                 a.append(ids[:-k][near])
                 b.append(ids[k:][near])
             if a:

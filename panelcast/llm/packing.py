@@ -36,6 +36,9 @@ class Limits:
     loss_tokens: int = 2048
 
 
+# Whole texts have no limit on segments: a sequence may hold as many as it has tokens.
+TEXT_LIMITS = Limits(segments=2048)
+
 POOL = 512
 # Gaps below this many tokens are padded instead of cutting a piece to fit.
 SHORTEST_CUT = 8
@@ -51,9 +54,11 @@ class VectorPacker:
     def __init__(self, limits: Limits, place, cut=None):
         self.limits, self.place, self.cut = limits, place, cut
         self.size = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-        self.need = np.zeros((POOL, 3))
-        self.items: list = [None] * POOL
-        self.n = self.sequence = 0
+        # Short pieces wait in greater number, until they fill two sequences.
+        self.room = max(POOL, 2 * min(limits.tokens, limits.segments))
+        self.need = np.zeros((self.room, 3))
+        self.items: list = [None] * self.room
+        self.n = self.sequence = self.waiting = 0
 
     def add(self, item, tokens: int, loss: int) -> None:
         if tokens > self.limits.tokens or loss > self.limits.loss_tokens:
@@ -61,11 +66,13 @@ class VectorPacker:
         self.items[self.n] = item
         self.need[self.n] = (tokens, 1, loss)
         self.n += 1
-        if self.n == POOL:
+        self.waiting += tokens
+        if self.n == self.room or self.n >= POOL and self.waiting >= 2 * self.limits.tokens:
             self.fill()
 
     def _take(self, i: int):
         item, self.n = self.items[i], self.n - 1
+        self.waiting -= int(self.need[i, 0])
         self.items[i], self.need[i] = self.items[self.n], self.need[self.n]
         return item
 
@@ -90,6 +97,7 @@ class VectorPacker:
                 i = int(np.argmax(np.where(longer, score, -1.0)))
                 loss = self.cut(self.items[i], gap)
                 self.need[i] -= (gap, 0, loss)
+                self.waiting -= gap
                 self.place(self.items[i], gap, self.sequence, at)
                 at, left = at + gap, left - (gap, 1, loss)
                 continue
@@ -145,7 +153,7 @@ PIECES = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
-                   limits: Limits = Limits(), with_ids: bool = False) -> DataFrame:
+                   limits: Limits = TEXT_LIMITS, with_ids: bool = False) -> DataFrame:
     """Tokenise documents, append ``end_id`` and pack them, cutting freely.
 
     One row per piece: which ids of which document it holds (start, length),

@@ -64,7 +64,7 @@ def linked_vectors(rows, cosine=0.98):
     links = Counter()
     for a, (la, x) in unit.items():
         for b, (lb, y) in unit.items():
-            if a < b and la == lb and x @ y >= cosine:
+            if a < b and la == lb and len(x) == len(y) and x @ y >= cosine:
                 links.update((a, b))
                 groups.join(a, b)
     return sorted((v, links[v], groups.find(v), groups.find(v) == v) for v, _, _ in rows)

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import (decontamination, embedding_duplicates, huffman, language, lines, near_duplicates,
                            packing, sharding, substrings, toxicity)
@@ -65,6 +66,7 @@ def test_linked_vectors(spark, monkeypatch, block):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((8, 16))
     rows = [(i, (base[i % 8] + 0.1 * rng.standard_normal(16)).tolist(), i % 2) for i in range(90)]
+    rows += [(200 + i, (base[i % 8, :8] + 0.05 * rng.standard_normal(8)).tolist(), i % 2) for i in range(60)]
     rows += [(100, rows[5][1], 1), (101, None, 1), (102, [0.0] * 16, 1), (103, [float("nan")] * 16, 1),
              (104, [None] * 16, 0), (105, rows[5][1], None), (106, [], 1)]
     got = embedding_duplicates.vector_components(
@@ -112,6 +114,14 @@ def test_a_match_goes_on_over_its_last_short_lines(spark):
     assert got == {1: rows[0][1], 2: shared[3], 3: "own", 4: "end"}
 
 
+@pytest.mark.parametrize("words", [0, 4])
+def test_short_texts_fill_sequences(spark, words):
+    rows = [(i, "a b c d"[:2 * words]) for i in range(6000)]
+    got = packing.pack_documents(spark.createDataFrame(rows, DOCS).coalesce(1), tokenizer_file("word_bpe_49k.json"))
+    used = sorted(r.used for r in got.groupBy("sequence_id").agg(F.sum("length").alias("used")).collect())
+    assert used[-1] <= 2048 and min(used[1:]) > 0.95 * 2048
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
     import pyarrow as pa
