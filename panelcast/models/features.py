@@ -35,7 +35,8 @@ from ..functions import calendar as cal
 from ..operators.covariates import store_side_table
 from ..operators.holidays import (HOLIDAY_NAMES, drop_holiday_arrays, holiday_flag,
                                   weeks_to_nearest, with_holiday_arrays)
-from ..operators.statistics import roll_up_mean
+from ..operators.statistics import stored_level_means
+from ..sources.sinks import materialize
 from ..spec import CELL_KEY, MARKDOWN_COLS, SERIES_KEY
 
 FEATURE_COLS = (
@@ -66,23 +67,23 @@ ORIGIN = dt.date(2010, 2, 5)
 
 def fit_feature_state(history: DataFrame, store_weeks: DataFrame, store_info: DataFrame,
                       calendar: DataFrame) -> dict[str, DataFrame]:
-    """Fitted feature state as DataFrames keyed by table name."""
+    """Fitted feature state as DataFrames keyed by table name.
+
+    Statistics and level means are stored, so the history is aggregated once.
+    """
     y = F.col("Weekly_Sales")
-    stats = history.groupBy(*SERIES_KEY).agg(
+    stats = materialize(history.groupBy(*SERIES_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(y).alias("sum_y"),
         F.avg(y).alias("series_mean"),
         F.coalesce(F.stddev_samp(y), F.lit(0.0)).alias("series_std"),
         F.median(y).alias("series_median"),
         F.avg(F.when(F.col("IsHoliday"), y)).alias("series_holiday_mean"),
-        F.avg(F.abs(y)).alias("series_abs_mean"))
-    sums = stats.select(*SERIES_KEY, "sum_y", "n_rows")
+        F.avg(F.abs(y)).alias("series_abs_mean")), "series_statistics")
     return {
         "side": store_side_table(store_weeks, store_info),
         "history": history.select(*CELL_KEY, "Weekly_Sales"),
         "stats": stats.drop("n_rows", "sum_y"),
-        "dept": roll_up_mean(sums, ("Dept",), "dept_mean"),
-        "store": roll_up_mean(sums, ("Store",), "store_mean"),
-        "global": roll_up_mean(sums, (), "global_mean"),
+        **stored_level_means(stats),
         "calendar": calendar.select("holiday", "Date", "lead_weeks"),
     }
 

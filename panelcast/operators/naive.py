@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..spec import CELL_KEY, SEASON_DAYS, SERIES_KEY
-from .statistics import roll_up_mean, series_sums
+from ..sources.sinks import materialize
+from .statistics import series_sums, stored_level_means
 
 STATE_TABLES = ("history", "series", "dept", "store", "global")
 
@@ -25,14 +26,12 @@ STATE_TABLES = ("history", "series", "dept", "store", "global")
 def fit_naive_state(fitted: DataFrame, group: tuple = ()) -> dict[str, DataFrame]:
     """The baseline's fitted state as DataFrames keyed by table name."""
     g = tuple(group)
-    sums = series_sums(fitted, g)
+    sums = materialize(series_sums(fitted, g), "series_sums")
     return {
         "history": fitted.select(*g, *CELL_KEY, "Weekly_Sales"),
         "series": sums.select(*g, *SERIES_KEY,
                               (F.col("sum_y") / F.col("n_rows")).alias("series_mean")),
-        "dept": roll_up_mean(sums, (*g, "Dept"), "dept_mean"),
-        "store": roll_up_mean(sums, (*g, "Store"), "store_mean"),
-        "global": roll_up_mean(sums, g, "global_mean"),
+        **stored_level_means(sums, g),
     }
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.sinks import materialize
 from ..spec import SERIES_KEY
 
 LEVELS = ("own", "dept", "store", "global")
@@ -43,6 +44,20 @@ def roll_up_mean(sums: DataFrame, keys: tuple, name: str) -> DataFrame:
     return g.agg(F.try_divide(F.sum("sum_y"), F.sum("n_rows").cast("double")).alias(name))
 
 
+def stored_level_means(sums: DataFrame, group: tuple = ()) -> dict[str, DataFrame]:
+    """Department, store and overall means as stored tables, from stored ``series_sums``.
+
+    The size of a stored table is known before a join is planned.  Small ones are
+    broadcast then, and rows need no shuffle by department, where one key may hold
+    a large share of them.
+    """
+    return {
+        "dept": materialize(roll_up_mean(sums, (*group, "Dept"), "dept_mean"), "dept_means"),
+        "store": materialize(roll_up_mean(sums, (*group, "Store"), "store_mean"), "store_means"),
+        "global": roll_up_mean(sums, tuple(group), "global_mean"),
+    }
+
+
 def level_means(history: DataFrame) -> DataFrame:
     """One row per department, per store and overall: level, id, mean, n_rows.
 
@@ -66,14 +81,10 @@ def with_fallback(rows: DataFrame, sums: DataFrame, group: tuple = ()) -> DataFr
 
     ``sums`` is ``series_sums`` of the fitted history: the level means roll up
     from it, so the history itself is aggregated only once.  Also adds
-    ``fallback_source`` ('dept', 'store' or 'global').  The department and
-    store tables have one row per department or store (the planner
-    broadcasts them when their measured size allows); the overall mean is one
+    ``fallback_source`` ('dept', 'store' or 'global').  The overall mean is one
     row per group and always broadcast.
     """
-    dm = roll_up_mean(sums, (*group, "Dept"), "dept_mean")
-    sm = roll_up_mean(sums, (*group, "Store"), "store_mean")
-    gm = roll_up_mean(sums, tuple(group), "global_mean")
+    dm, sm, gm = stored_level_means(materialize(sums, "series_sums"), group).values()
     out = rows.join(dm, [*group, "Dept"], "left").join(sm, [*group, "Store"], "left")
     out = out.join(F.broadcast(gm), list(group), "left") if group else out.crossJoin(F.broadcast(gm))
     return (out.withColumn("fallback", F.coalesce("dept_mean", "store_mean", "global_mean"))

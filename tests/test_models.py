@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models import additive, neural, trees
 from panelcast.models.features import FEATURE_COLS, feature_columns, fit_feature_state, transform
+from panelcast.operators.naive import seasonal_naive
 from panelcast.sources.tables import HOLIDAY_WEEKS, STORE_INFO, STORE_WEEKS
 
 D = dt.date.fromisoformat
@@ -158,6 +159,16 @@ def test_feature_rows_of_small_case(spark, small_tables):
     assert all(c in out.columns for c in FEATURE_COLS)
 
 
+def test_rows_are_never_shuffled_by_department(spark, small_tables):
+    hist, sw, si, cal = small_tables
+    known = seasonal_naive(hist.repartition("Store", "Dept"), hist)
+    features = transform(hist.repartition("Store", "Dept"), fit_feature_state(hist, sw, si, cal))
+    for out in (known, features):
+        out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(Store" in plan and "hashpartitioning(Dept" not in plan
+
+
 def test_feature_rows_with_two_lags_and_no_markdowns(spark, small_tables):
     state = fit_feature_state(*small_tables)
     rows = spark.createDataFrame([(1, 1, D("2012-11-23"), True), (1, 1, D("2011-11-25"), True)],
