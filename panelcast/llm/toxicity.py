@@ -9,8 +9,9 @@ The scorer learns which words and word beginnings mark toxic documents from
 labelled rows.  A mark counts if toxic documents hold it more often than chance
 explains among as many candidates (likelihood ratio, Bonferroni-corrected).  Its
 evidence is the smoothed share of toxic documents among those that contain it,
-and a document scores as its strongest mark.  Near copies are thinned out first:
-a hundred copies of one text are no hundred observations.
+and a document scores as its strongest mark.  Near copies share one weight: a
+hundred copies of one text are no hundred observations.  Texts under three words
+count fully, as short remarks are alike by chance.
 
 Null and empty texts score ``EMPTY_SCORE``.  Rows and other columns stay as they
 are; a column named like the score is replaced.  Null labels are skipped, and a
@@ -28,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -43,6 +44,10 @@ THRESHOLD = 0.7
 EMPTY_SCORE = 0.0
 CHANCE = 0.05
 PREFIXES = (4, 5, 6)
+# A beginning that clean texts hold now and then may tell by coming up several times.
+REPEATS = (1, 2, 4)
+# The weight of a labelled text without copies; whole numbers add up alike in any order.
+WEIGHT = 1 << 20
 
 LETTER = np.zeros(256, dtype=bool)
 LETTER[97:123] = LETTER[128:] = True
@@ -241,6 +246,7 @@ def marks(buf: np.ndarray, offs: np.ndarray, words: bool = True, beginnings: boo
           explained: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of words and of word beginnings, and the row each belongs to.
 
+    A beginning is a mark of its own for each of the ``REPEATS`` that a row reaches.
     Words in ``explained`` (sorted hashes) give no beginnings.
     """
     start, end, first = word_spans(buf, offs, LETTER)
@@ -253,8 +259,17 @@ def marks(buf: np.ndarray, offs: np.ndarray, words: bool = True, beginnings: boo
         start, end, row = start[other], end[other], row[other]
         for n in PREFIXES:
             long = end - start > n
-            keys.append(mix(span_hash(prefix, start[long], start[long] + n) + U(n)))
-            rows.append(row[long])
+            key, of = mix(span_hash(prefix, start[long], start[long] + n) + U(n)), row[long]
+            order = np.lexsort((key, of))
+            key, of = key[order], of[order]
+            fresh = np.ones(len(key), bool)
+            fresh[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1])
+            at = np.flatnonzero(fresh)
+            times = np.diff(np.append(at, len(key)))
+            for least in REPEATS:
+                often = at[times >= least]
+                keys.append(mix(key[often] + U(least)))
+                rows.append(of[often])
     return np.concatenate(keys), np.concatenate(rows)
 
 
@@ -297,20 +312,19 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) ->
             start, end, first = word_spans(buf, offs, _SOLID)
             words = span_hash(prefix_hash(buf), start, end)
             three = mix(words[:-2] * U(3) + words[1:-1] * U(5) + words[2:]) if len(words) > 2 else words[:0]
-            least = [[int(mix(three[a:max(a, b - 2)] + U(k)).min(initial=2**64 - 1) >> U(1)) for a, b in
+            least = [[int(mix(three[a:b - 2] + U(k)).min() >> U(1)) if b - a > 2 else None for a, b in
                       zip(first[:-1], first[1:])] for k in range(4)]
-            yield pa.record_batch([*batch.columns, *(pa.array(x, pa.int64()) for x in least)],
-                                  [*batch.schema.names, "s0", "s1", "s2", "s3"])
-
-    apart = rows.mapInArrow(sketch, "doc_id long, text string, _toxic long, s0 long, s1 long, s2 long, s3 long")
-    for k in range(4):
-        apart = apart.dropDuplicates([f"s{k}"])
-
-    apart = stored(apart.select("text", "_toxic"), "fit_rows_apart")
-    base = rows.agg(F.avg("_toxic")).first()[0] or 0.0
-    keys, evidence = significant_marks(apart, base, beginnings=False)
+            yield pa.record_batch([batch.column("text"), batch.column("_toxic"), *(pa.array(x, pa.int64()) for x in least)],
+                                  ["text", "_toxic", "s0", "s1", "s2", "s3"])
+
+    # Texts that share a sketch count as copies of each other.
+    copies = [F.when(F.col(s).isNull(), 1).otherwise(F.count(F.lit(1)).over(Window.partitionBy(s))) for s in ("s0", "s1", "s2", "s3")]
+    weighted = stored(rows.mapInArrow(sketch, "text string, _toxic long, s0 long, s1 long, s2 long, s3 long")
+                      .select("text", "_toxic", F.floor(WEIGHT / F.greatest(*copies)).alias("_weight")), "weighted_fit_rows")
+    base = weighted.agg(F.try_divide(F.sum(F.col("_toxic") * F.col("_weight")), F.sum("_weight"))).first()[0] or 0.0
+    keys, evidence = significant_marks(weighted, base, beginnings=False)
     # Word beginnings are judged by the words that are no marks themselves.
-    more = significant_marks(apart, base, words=False, explained=keys)
+    more = significant_marks(weighted, base, words=False, explained=keys)
     keys, evidence = np.concatenate([keys, more[0]]), np.concatenate([evidence, more[1]])
     order = np.argsort(keys)
     return Scorer(letter_model(docs), keys[order], evidence[order], base / 2)
@@ -319,26 +333,26 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, max_rows: int = FIT_ROWS) ->
 def significant_marks(rows: DataFrame, base: float, **which) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes and evidence of the marks that toxic rows hold beyond chance.
 
-    ``which`` goes to ``marks``.
+    Each row counts by its ``_weight``; ``which`` goes to ``marks``.
     """
     if not 0 < base < 1:
         return np.zeros(0, np.uint64), np.zeros(0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, buf, offs in slices(batches):
-            toxic = np.array(batch.column("_toxic").to_pylist(), np.int64) > 0
+            weight = batch.column("_weight").to_numpy()
+            toxic = weight * (batch.column("_toxic").to_numpy() > 0)
             keys, row = marks(LOWER[buf], offs, **which)
             order = np.lexsort((row, keys))
             keys, row = keys[order], row[order]
             once = np.ones(len(keys), bool)
             once[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
             key, at = np.unique(keys[once], return_inverse=True)
-            yes = np.bincount(at, toxic[row[once]].astype(float), len(key)).astype(np.int64)
-            yield pa.record_batch({"key": pa.array(key.view(np.int64)), "yes": pa.array(yes),
-                                   "n": pa.array(np.bincount(at, minlength=len(key)))})
+            total = lambda w: pa.array(np.bincount(at, w[row[once]], len(key)).astype(np.int64))
+            yield pa.record_batch({"key": pa.array(key.view(np.int64)), "yes": total(toxic), "n": total(weight)})
 
     found = stored(rows.mapInArrow(count, "key long, yes long, n long")
-                   .groupBy("key").agg(F.sum("yes").alias("yes"), F.sum("n").alias("n")), "marks")
+                   .groupBy("key").agg((F.sum("yes") / WEIGHT).alias("yes"), (F.sum("n") / WEIGHT).alias("n")), "marks")
     share = F.col("yes") / F.col("n")
     ratio = F.col("yes") * F.log(share / base) + F.when(
         share < 1, (F.col("n") - F.col("yes")) * F.log((1 - share) / (1 - base))).otherwise(0)

@@ -189,6 +189,38 @@ def test_disguised_toxic_words_are_found(spark):
     assert {r.doc_id: r.score >= toxicity.THRESHOLD for r in got} == {1: True, 2: True, 3: True, 4: True, 5: False, 6: False, 7: False}
 
 
+def toxic_scores(spark, rows: list[tuple], new: list[tuple]) -> dict:
+    """Scores of ``new`` (doc_id, text) after fitting on ``rows`` (text, toxic)."""
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], DOCS)
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int")
+    scored = toxicity.with_toxicity(spark.createDataFrame(new, DOCS), toxicity.fit_scorer(docs, labels), "score")
+    return {r.doc_id: r.score for r in scored.collect()}
+
+
+def test_toxicity_is_learned_from_two_word_texts(spark):
+    rows = [(f"{'ab'[i % 2]}{'cdefg'[i % 5]} {'grobnix' if i % 3 == 0 else 'river'}", int(i % 3 == 0)) for i in range(300)]
+    got = toxic_scores(spark, rows, [(1, "some grobnix"), (2, "some river")])
+    assert got[1] >= toxicity.THRESHOLD > got[2]
+    assert got == toxic_scores(spark, rows, [(1, "some grobnix"), (2, "some river")])
+
+
+def test_copies_of_one_toxic_text_prove_little(spark):
+    rng = random.Random(13)
+    own = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(12))
+    rows = [(own() + " grobnix" * (i % 3 == 0), int(i % 3 == 0)) for i in range(200)] + [("only copies hold this plumtart word", 1)] * 60
+    got = toxic_scores(spark, rows, [(1, "a grobnix"), (2, "a plumtart")])
+    assert got[1] >= toxicity.THRESHOLD > got[2]
+
+
+def test_a_word_beginning_tells_by_coming_up_often(spark):
+    rng = random.Random(14)
+    end = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
+    rows = [(" ".join([end() for _ in range(20)] + ["zorpak" + end() for _ in range(5 if i % 3 == 0 else i % 2)]), int(i % 3 == 0))
+            for i in range(300)]
+    got = toxic_scores(spark, rows, [(1, " ".join("zorpak" + end() for _ in range(4))), (2, "zorpak" + end())])
+    assert got[1] >= toxicity.THRESHOLD > got[2]
+
+
 @pytest.fixture(scope="module")
 def made_up_letters(spark):
     """A character model of made-up words."""
