@@ -10,15 +10,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.llm import decontamination, lines, near_duplicates, packing, toxicity
-from panelcast.llm.tables import corpus_table, stored
+from panelcast.llm.tables import corpus_table, free_name, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold."""
     scorer = toxicity.fit_scorer(docs, corpus_table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, scorer, "_toxicity").filter(f"_toxicity < {toxicity.THRESHOLD}").drop("_toxicity")
+    score = free_name(docs, "_toxicity")
+    return toxicity.with_toxicity(docs, scorer, score).filter(F.col(score) < toxicity.THRESHOLD).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +29,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicate_components(docs.select("doc_id", "text")).filter("not kept").select("doc_id")
-    return docs.join(stored(kept.distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Of rows with the same doc_id and text one stays.  Rows without a doc_id are
+    compared with each other only, by their whole text.
+    """
+    dropped = near_duplicates.near_duplicate_components(docs.select("doc_id", "text")).filter("not kept").select("doc_id")
+    kept = docs.join(stored(dropped.distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    # Only rows that may have been delivered repeatedly are shuffled with their texts.
+    row = F.xxhash64("doc_id", "text")
+    repeated = stored(docs.groupBy(row.alias("repeated_row")).agg(F.count("*").alias("n")).filter("n > 1").select("repeated_row"), "repeated")
+    same = row == repeated["repeated_row"]
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from .tables import corpus_table, stored
+from .tables import corpus_table, free_name, stored
 from .text import mix, prefix_hash, slices, span_hash, word_spans
 
 MIN_LINES = 3
@@ -110,7 +110,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     earliest = stored(places.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                       .filter("n > 1").select("key", "first"), "first_places")
     later = places.join(earliest, "key").filter(F.col("first") < place)
-    runs = later.groupBy("doc").agg(F.collect_set(F.struct("line", "lines")).alias("_runs"))
+    key_name, runs_name = free_name(docs, "_doc"), free_name(docs, "_runs")
+    runs = later.groupBy(F.col("doc").alias(key_name)).agg(F.collect_set(F.struct("line", "lines")).alias(runs_name))
 
     schema = T.StructType([f for f in docs.schema if not (counts and f.name in ("n_lines", "n_removed"))])
     if counts:
@@ -120,7 +121,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, totals, removed = batch.column("text").to_pylist(), [], []
-            for r, runs in enumerate(batch.column("_runs").to_pylist()):
+            for r, runs in enumerate(batch.column(runs_name).to_pylist()):
                 lines = (texts[r] or "").split("\n") if counts or runs else []
                 gone = {i for run in runs or () for i in range(run["line"], run["line"] + run["lines"])}
                 if gone:
@@ -131,8 +132,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
             yield pa.record_batch([pa.array(new[f.name], f.type) if f.name in new else batch.column(f.name).cast(f.type)
                                    for f in arrow], schema=arrow)
 
-    return docs.withColumn("_doc", same).join(runs.withColumnRenamed("doc", "_doc"), "_doc", "left") \
-        .drop("_doc").mapInArrow(cut, schema)
+    return docs.withColumn(key_name, same).join(runs, key_name, "left").drop(key_name).mapInArrow(cut, schema)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

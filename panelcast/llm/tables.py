@@ -26,3 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
     path = write_table(df, f"{new_run_dir(spark, 'llm')}/{name}")
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
