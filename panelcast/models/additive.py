@@ -16,18 +16,24 @@ variance of a first ridge fit.  It is solved by accelerated proximal
 gradient (FISTA) in NumPy; a store's series has one value per week, so the
 problem is a few hundred numbers.
 
-Spark runs one store per group (``groupBy("Store").applyInPandas``): the
-rows of a store's group are its weekly totals, bounded by the calendar
-length however many departments or rows the store has.
+Stores with totals for the same weeks share their trend, season and holiday
+columns.  They are fitted side by side, each with penalties of its own, so that
+a step of the solver is one matrix product for all of them.
+
+Spark sends each store as one row with an array of weekly totals, bounded by the
+calendar length however many departments or rows the store has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -86,79 +92,111 @@ class Design:
         return self.trend(days), fourier(days, self.order), holiday_matrix(days, self.windows)
 
 
-def _fista(X, y, l1, l2, iters=3000):
-    """argmin 0.5|y - Xb|^2 + 0.5 sum l2 b^2 + sum l1 |b|."""
-    L = float(np.linalg.eigvalsh(X.T @ X + np.diag(l2)).max()) or 1.0
-    b = np.zeros(X.shape[1])
-    z, tk = b.copy(), 1.0
+def _fista(X, Y, l1, l2, weights, iters=3000):
+    """For each row y of ``Y``, with its own l1 and l2:
+    argmin 0.5|y - Xb|^2 + 0.5 l2 sum weights b^2 + sum l1 |b|."""
+    G = X.T @ X
+    # The largest eigenvalue is convex in l2, so it lies below the line through two of its values.
+    top = [float(np.linalg.eigvalsh(G + np.diag(k * weights)).max()) for k in (0.0, 1.0)]
+    L = top[0] + l2[:, None] * (top[1] - top[0])
+    L[L == 0] = 1.0
+    shrink, target, limit = 1 - l2[:, None] * weights / L, Y @ X / L, l1 / L
+    b = np.zeros_like(target)
+    z, tk = b, 1.0
     for _ in range(iters):
-        g = X.T @ (X @ z - y) + l2 * z
-        u = z - g / L
-        b_new = np.sign(u) * np.maximum(np.abs(u) - l1 / L, 0.0)
+        u = z @ G
+        u /= -L
+        u += shrink * z
+        u += target
+        u -= np.clip(u, -limit, limit)
         t_new = (1 + np.sqrt(1 + 4 * tk * tk)) / 2
-        z = b_new + ((tk - 1) / t_new) * (b_new - b)
-        b, tk = b_new, t_new
+        z = u - b
+        z *= (tk - 1) / t_new
+        z += u
+        b, tk = u, t_new
     return b
 
 
-def fit_forecast(hist_dates, hist_y, future_dates, setting: AdditiveSetting,
-                 windows: list) -> dict[str, np.ndarray]:
-    """Fit one store and return trend, yearly, holiday and yhat at ``future_dates``."""
-    d = _days(hist_dates)
-    y = np.asarray(hist_y, dtype=float)
-    fd = _days(future_dates)
-    zeros = np.zeros(len(fd))
-    if len(y) < 2:
-        level = float(y.mean()) if len(y) else 0.0
-        return {"trend": zeros + level, "yearly": zeros.copy(), "holiday": zeros.copy(),
-                "yhat": zeros + level}
-    order = np.argsort(d)
-    d, y = d[order], y[order]
-    scale = float(np.abs(y).max()) or 1.0
-    ys = y / scale
-    n_cp = min(N_CHANGEPOINTS, max(len(y) - 2, 0))
+def fit_forecasts(d: np.ndarray, Y: np.ndarray, fd: np.ndarray, setting: AdditiveSetting,
+                  windows: list) -> dict[str, np.ndarray]:
+    """Fit each row of ``Y``, one store's totals on the ascending days ``d``.
+
+    Returns trend, yearly, holiday and yhat on the days ``fd``, a row for each store.
+    """
+    zeros = np.zeros((len(Y), len(fd)))
+    if len(d) < 2:
+        level = zeros + (Y if len(d) else 0.0)
+        return {"trend": level, "yearly": zeros.copy(), "holiday": zeros.copy(), "yhat": level.copy()}
+    scale = np.abs(Y).max(axis=1, keepdims=True)
+    scale[scale == 0] = 1.0
+    Ys = Y / scale
+    n_cp = min(N_CHANGEPOINTS, max(len(d) - 2, 0))
     t_all = (d - d[0]) / max(d[-1] - d[0], 1.0)
-    hist_cp = int(np.floor(len(y) * CHANGEPOINT_RANGE))
+    hist_cp = int(np.floor(len(d) * CHANGEPOINT_RANGE))
     idx = np.linspace(0, max(hist_cp - 1, 0), n_cp + 1).round().astype(int)[1:] if n_cp else []
     cps = t_all[idx] if len(idx) else np.zeros(0)
     design = Design(d[0], d[-1], np.asarray(cps, dtype=float), setting.yearly_order, windows)
     tr, fo, ho = design.blocks(d)
     X = np.concatenate([tr, fo, ho], axis=1)
-    p_tr, p_fo, p_ho = tr.shape[1], fo.shape[1], ho.shape[1]
-    ridge = np.linalg.lstsq(X.T @ X + 1e-3 * np.eye(X.shape[1]), X.T @ ys, rcond=None)[0]
-    sigma2 = max(float(np.mean((ys - X @ ridge) ** 2)), 1e-6)
-    l1 = np.zeros(X.shape[1])
-    l1[2:p_tr] = sigma2 / setting.changepoint_scale
-    l2 = np.zeros(X.shape[1])
-    l2[p_tr:p_tr + p_fo] = sigma2 / SEASON_PRIOR ** 2
-    l2[p_tr + p_fo:] = sigma2 / HOLIDAY_PRIOR ** 2
-    b = _fista(X, ys, l1, l2)
+    p_tr, p_fo = tr.shape[1], fo.shape[1]
+    ridge = np.linalg.lstsq(X.T @ X + 1e-3 * np.eye(X.shape[1]), X.T @ Ys.T, rcond=None)[0]
+    sigma2 = np.maximum(((Ys - (X @ ridge).T) ** 2).mean(axis=1), 1e-6)
+    l1 = np.zeros((len(Y), X.shape[1]))
+    l1[:, 2:p_tr] = sigma2[:, None] / setting.changepoint_scale
+    weights = np.zeros(X.shape[1])
+    weights[p_tr:p_tr + p_fo] = 1 / SEASON_PRIOR ** 2
+    weights[p_tr + p_fo:] = 1 / HOLIDAY_PRIOR ** 2
+    b = _fista(X, Ys, l1, sigma2, weights)
     ftr, ffo, fho = design.blocks(fd)
-    trend = ftr @ b[:p_tr] * scale
-    yearly = ffo @ b[p_tr:p_tr + p_fo] * scale
-    holiday = (fho @ b[p_tr + p_fo:] * scale) if p_ho else zeros.copy()
-    return {"trend": trend, "yearly": yearly, "holiday": holiday,
-            "yhat": trend + yearly + holiday}
+    trend = b[:, :p_tr] @ ftr.T * scale
+    yearly = b[:, p_tr:p_tr + p_fo] @ ffo.T * scale
+    holiday = b[:, p_tr + p_fo:] @ fho.T * scale
+    return {"trend": trend, "yearly": yearly, "holiday": holiday, "yhat": trend + yearly + holiday}
+
+
+def fit_forecast(hist_dates, hist_y, future_dates, setting: AdditiveSetting,
+                 windows: list) -> dict[str, np.ndarray]:
+    """Fit one store and return trend, yearly, holiday and yhat at ``future_dates``."""
+    d, y = _days(hist_dates), np.asarray(hist_y, dtype=float)
+    order = np.argsort(d)
+    parts = fit_forecasts(d[order], y[order][None, :], _days(future_dates), setting, windows)
+    return {name: values[0] for name, values in parts.items()}
 
 
 FORECAST_SCHEMA = ("setting string, Store bigint, Date date, store_pred double, trend double, "
                    "yearly double, holiday double")
 
 
+# Stores fitted side by side; their coefficients then stay in a core's cache.
+STORES_AT_ONCE = 256
+
+
+def store_series(totals: DataFrame) -> DataFrame:
+    """(Store, days, totals): each store's weekly totals in order of time."""
+    weeks = F.sort_array(F.collect_list(F.struct(F.unix_date("Date").alias("day"), "total")))
+    return totals.groupBy("Store").agg(weeks.alias("weeks")).select(
+        "Store", F.col("weeks.day").alias("days"), F.col("weeks.total").alias("totals"))
+
+
 def store_forecaster(future: list[dt.date], settings, windows):
-    """The grouped-map function: one store's weekly totals in, its forecasts out."""
+    """The function for ``mapInPandas``: rows of ``store_series`` in, their forecasts out."""
     future = list(future)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        store = int(pdf["Store"].iloc[0])
-        out = []
-        for s in settings:
-            r = fit_forecast(pdf["Date"], pdf["total"], future, s, windows)
-            out.append(pd.DataFrame({
-                "setting": s.name, "Store": store, "Date": future,
-                "store_pred": r["yhat"], "trend": r["trend"], "yearly": r["yearly"],
-                "holiday": r["holiday"]}))
-        return pd.concat(out, ignore_index=True)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fd = _days(future)
+        for pdf in batches:
+            for _, same in pdf.groupby(pdf["days"].map(lambda d: np.asarray(d).tobytes()), sort=False):
+                d = np.asarray(same["days"].iloc[0], dtype=float)
+                for at in range(0, len(same), STORES_AT_ONCE):
+                    part = same.iloc[at:at + STORES_AT_ONCE]
+                    Y = np.stack(part["totals"].to_list()).astype(float)
+                    for s in settings:
+                        r = fit_forecasts(d, Y, fd, s, windows)
+                        yield pd.DataFrame({
+                            "setting": s.name, "Store": np.repeat(part["Store"].to_numpy(), len(future)),
+                            "Date": future * len(part), "store_pred": r["yhat"].ravel(),
+                            "trend": r["trend"].ravel(), "yearly": r["yearly"].ravel(),
+                            "holiday": r["holiday"].ravel()})
 
     return run
 

@@ -35,12 +35,12 @@ def department_shares(history: DataFrame) -> DataFrame:
 
 
 def allocate(rows: DataFrame, store_forecast: DataFrame, shares: DataFrame,
-             pred: str = "store_pred", by: tuple = ()) -> DataFrame:
+             forecasts: tuple = (("store_pred", "yhat"),)) -> DataFrame:
     """Add ``share`` and ``yhat = store forecast * share``, 0 if either is missing.
 
-    ``by`` columns (for instance a model setting) key several store forecasts.
+    ``forecasts`` names several store forecasts (for instance one for each model
+    setting) and what each becomes; all are allocated in one pass over the rows.
     """
-    keys = [*by, "Store", "Date"]
-    out = (rows.join(store_forecast.select(*keys, pred), keys, "left")
+    out = (rows.join(store_forecast.select("Store", "Date", *[pred for pred, _ in forecasts]), ["Store", "Date"], "left")
            .join(shares.select("Store", "Dept", "share"), list(SERIES_KEY), "left"))
-    return out.withColumn("yhat", F.coalesce(F.col(pred) * F.col("share"), F.lit(0.0)))
+    return out.withColumns({yhat: F.coalesce(F.col(pred) * F.col("share"), F.lit(0.0)) for pred, yhat in forecasts})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..models.attention import PatchAttention
 from ..models.neural import DLinear, NBeats, forecast, params_from_frame
-from ..operators.hierarchy import allocate, department_shares
+from ..operators.hierarchy import allocate
 from ..operators.naive import fit_naive_state, score_naive
 from ..session import new_run_dir
 from ..sources.sinks import append_run_results, materialize, metric_records, read_run_results, search_id, write_table
@@ -94,8 +94,7 @@ def save_champion(inp: Inputs, family: str, config: str, path: str) -> None:
     if family == "seasonal_naive":
         scoring.save_state(fit_naive_state(inp.history), path)
     elif family == "store_additive":
-        write_table(additive.store_additive_final_forecast(spark, inp.tables.data_dir, inp.dates), f"{path}/store_forecast")
-        write_table(department_shares(inp.history), f"{path}/shares")
+        additive.refit(inp, next(s for s in additive.SEARCH_GRID if s.name == config), path)
     elif family == "patch_attention":
         neural.patch_attention_final(inp, config, path)
     elif family in SERIES_MODELS:

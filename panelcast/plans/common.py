@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import apply_panel_conf, ship_package
 from ..sources.history import clean_history, usable_cells, usable_rows
+from ..sources.sinks import materialize
 from ..sources.tables import Tables
 from ..spec import DEFAULT_DATES, BacktestDates
 
@@ -38,6 +39,10 @@ class Inputs:
         """Clean history H, partitioned by (Store, Dept)."""
         return clean_history(self.raw_sales)
 
+    def store_history(self, run: str) -> None:
+        """Write the clean history into the folder of a run, for jobs that read it many times."""
+        self.history = materialize(self.history.drop("loaded_at"), "history", "history", run)
+
     @cached_property
     def usable(self) -> DataFrame:
         return usable_rows(self.raw_sales)

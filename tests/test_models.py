@@ -119,6 +119,23 @@ def test_additive_tiny_store_predicts_mean():
     assert r["yhat"][0] == 42.0
 
 
+def test_additive_stores_with_equal_weeks_are_solved_together(monkeypatch):
+    days, t = np.arange(14645, 14645 + 7 * 60, 7), np.arange(60)
+    totals = [100.0 + t, 500 - 2.0 * t, 90 + 20 * np.sin(t / 8), 50.0 + t[:40]]
+    stores = pd.DataFrame({"Store": [1, 2, 3, 4], "days": [days] * 3 + [days[:40]], "totals": totals})
+    future = [D("2011-04-01") + dt.timedelta(weeks=i) for i in range(4)]
+    settings, solve, sizes = additive.SEARCH_GRID[:2], additive._fista, []
+    monkeypatch.setattr(additive, "_fista", lambda X, Y, *rest: sizes.append(len(Y)) or solve(X, Y, *rest))
+    got = pd.concat(additive.store_forecaster(future, settings, [])(iter([stores])))
+    assert sizes == [3, 3, 1, 1] and len(got) == 4 * 4 * 2
+    for row in stores.itertuples():
+        dates = [D("1970-01-01") + dt.timedelta(days=int(d)) for d in row.days]
+        for s in settings:
+            alone = additive.fit_forecast(dates, row.totals, future, s, [])
+            mine = got[(got["Store"] == row.Store) & (got["setting"] == s.name)]
+            assert list(mine["Date"]) == future and np.allclose(mine["store_pred"], alone["yhat"], rtol=1e-3)
+
+
 @pytest.fixture()
 def small_tables(spark):
     hist = spark.createDataFrame(
