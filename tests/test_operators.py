@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from panelcast.operators.holidays import lead_windows, weeks_to_nearest, with_ho
 from panelcast.operators.metrics import wmae
 from panelcast.operators.naive import seasonal_naive
 from panelcast.operators.statistics import series_statistics
+from panelcast.plans.common import Inputs
 from panelcast.sources.history import clean_history, quarantine
 from panelcast.sources.tables import HOLIDAY_WEEKS, WEEKLY_SALES, MissingColumnError, read_csv
 
@@ -239,3 +241,19 @@ def test_csv_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("Store,Dept,Date\n1,2,2010-02-05\n")
     with pytest.raises(MissingColumnError):
         read_csv(spark, str(tmp_path / "sales.csv"), WEEKLY_SALES)
+
+
+def test_series_windows_are_the_training_windows(spark, sf0001):
+    from panelcast.models.neural import shard_rows
+    from panelcast.plans.series import scaled_arrays, series_windows, windows_of
+
+    inp = Inputs(spark, sf0001)
+    arr = scaled_arrays(inp, [inp.dates.history_end]).filter("Store = 1 and Dept < 9").cache()
+    want = windows_of(arr, inp.holiday_weeks).orderBy("Store", "Dept", "e").collect()
+    series = series_windows(arr, inp.holiday_weeks).withColumn("shard", F.lit(0)).coalesce(1)
+    row = shard_rows(series.sortWithinPartitions("Store", "Dept"), np.float64).collect()
+    assert len(row) == 1 and want
+    values, weights, starts = (np.frombuffer(b, t) for b, t in zip(row[0][1:], (float, float, np.int64)))
+    assert len(starts) == len(want)
+    for at, w in zip(starts, want):
+        assert values[at:at + 91].tolist() == w["x"] + w["y"] and weights[at + 52:at + 91].tolist() == w["w"]
