@@ -16,8 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .filter("u <> v").distinct(), "edges")
-    state = _digest(edges)
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "least")
         large = stored(both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -25,14 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least")
         pointed = large.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(pointed.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "small_star")
-        state, before = _digest(edges), state
-        if state == before:
-            break
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")) \
         .unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
-def _digest(edges: DataFrame) -> tuple:
-    """Equal for equal edge sets."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")),
-                           F.bit_xor(F.xxhash64("v", "u", F.lit(1)))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either points to one other or is pointed to: then no links are left to follow."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                                         F.struct(F.col("v").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("into")))))
+    open_nodes = ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("into").alias("into")).filter("out + into > 1 and out > 0")
+    return open_nodes.agg(F.count("*")).first()[0] == 0

@@ -220,7 +220,9 @@ def near_duplicate_components(docs: DataFrame, similarity: float = SIMILARITY) -
         across = across.groupBy("hub", "doc_id", "part", "i", "j").agg(F.max("l").alias("is_left"), F.first("n").alias("n"),
                                                                        F.first("rows").alias("rows")) \
             .select("doc_id", "hub", F.col("hub").alias("g1"), (F.col("i") * blocks + F.col("j")).alias("g2"), "part", "is_left")
-        found = found.union(stored(_compare(across.join(full, "doc_id"), similarity), "links_across"))
+        # The links within blocks are known by the components that they make.
+        found = parts.select(F.col("component").alias("a"), F.col("doc_id").alias("b")) \
+            .union(stored(_compare(across.join(full, "doc_id"), similarity), "links_across"))
     parts = stored(connected_components(found.union(links)), "components")
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left") \

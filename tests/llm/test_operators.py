@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import (decontamination, embedding_duplicates, huffman, language, lines, near_duplicates,
+from panelcast.llm import (components, decontamination, embedding_duplicates, huffman, language, lines, near_duplicates,
                            packing, sharding, substrings, toxicity)
 from panelcast.llm.encoding import PieceEncoder, tokenizer
 from panelcast.llm.text import column_bytes
@@ -280,3 +280,13 @@ def test_empty_tables(spark):
     book = huffman.codebook(np.zeros(0, np.int64), np.zeros(0, np.int64))
     tokens = huffman.token_rows(docs, tokenizer_file("byte_bpe_50k.json"), 2)
     assert huffman.read_chunks(huffman.write_chunks(tokens, book), book).count() == 0
+
+
+@pytest.mark.parametrize("links, rounds", [([(1, 5), (2, 2), (9, 1), (3, 7)], 0), ([(1, 2), (2, 3), (4, 3), (8, 9)], 2)])
+def test_components_stop_once_all_links_are_stars(spark, monkeypatch, links, rounds):
+    written = []
+    keep = components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or keep(df, name))
+    got = {r["id"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == ({1: 1, 5: 1, 9: 1, 3: 3, 7: 3} if not rounds else {1: 1, 2: 1, 3: 1, 4: 1, 8: 8, 9: 8})
+    assert written.count("small_star") == rounds
