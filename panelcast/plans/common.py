@@ -39,9 +39,13 @@ class Inputs:
         """Clean history H, partitioned by (Store, Dept)."""
         return clean_history(self.raw_sales)
 
-    def store_history(self, run: str) -> None:
-        """Write the clean history into the folder of a run, for jobs that read it many times."""
-        self.history = materialize(self.history.drop("loaded_at"), "history", "history", run)
+    def store_history(self, run: str, partition: bool = True) -> None:
+        """Write the clean history into the folder of a run, for jobs that read it many times.
+
+        Rows of a series lie together unless ``partition`` is off, which saves a shuffle.
+        """
+        history = clean_history(self.raw_sales, partition).drop("loaded_at")
+        self.history = materialize(history, "history", "history", run)
 
     @cached_property
     def usable(self) -> DataFrame:

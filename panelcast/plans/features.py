@@ -43,6 +43,7 @@ def build_scoring_features(spark: SparkSession, data_dir: str,
     """Every requested row as the 34 features, from feature state saved and reloaded."""
     inp = Inputs(spark, data_dir, dates)
     run = new_run_dir(spark, "build_scoring_features")
+    inp.store_history(run, partition=False)
     save_feature_state(feature_state(inp, inp.history), f"{run}/feature_state")
     state = load_feature_state(spark, f"{run}/feature_state")
     return scoring_matrix(inp, state)
