@@ -50,6 +50,14 @@ def test_residual_stack_gradients():
     _grad_check(neural.NBeats(n_blocks=3, width=8, n_layers=2, theta_dim=4, input_len=12, horizon=4))
 
 
+def test_decomposition_linear_stays_in_single_precision():
+    net = neural.DLinear(kernel=5, input_len=12, horizon=4)
+    p = {k: a.astype(net.dtype) for k, a in net.init(1).items()}
+    pred, cache = net.forward(p, np.ones((3, 12), net.dtype))
+    grads = net.backward(p, cache, np.ones((3, 4), net.dtype))
+    assert {a.dtype for a in (pred, *grads.values())} == {np.dtype(np.float32)}
+
+
 def test_trend_matrix_matches_edge_replication():
     A = neural.trend_matrix(4, 3)
     assert np.allclose(np.array([1, 2, 4, 8.0]) @ A.T, [4 / 3, 7 / 3, 14 / 3, 20 / 3])

@@ -257,3 +257,13 @@ def test_series_windows_are_the_training_windows(spark, sf0001):
     assert len(starts) == len(want)
     for at, w in zip(starts, want):
         assert values[at:at + 91].tolist() == w["x"] + w["y"] and weights[at + 52:at + 91].tolist() == w["w"]
+
+
+def test_series_without_windows_are_dropped_before_weights_are_built(spark, sf0001):
+    from panelcast.plans.series import scaled_arrays, series_windows
+
+    inp = Inputs(spark, sf0001)
+    windows = series_windows(scaled_arrays(inp, [inp.dates.history_end]), inp.holiday_weeks)
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    # The weights are the only zip of two arrays.
+    assert plan.count("zip_with(") == 1
