@@ -98,23 +98,28 @@ def _fista(X, Y, l1, l2, weights, iters=3000):
     G = X.T @ X
     # The largest eigenvalue is convex in l2, so it lies below the line through two of its values.
     top = [float(np.linalg.eigvalsh(G + np.diag(k * weights)).max()) for k in (0.0, 1.0)]
-    L = top[0] + l2[:, None] * (top[1] - top[0])
-    L[L == 0] = 1.0
-    shrink, target, limit = 1 - l2[:, None] * weights / L, Y @ X / L, l1 / L
-    b = np.zeros_like(target)
-    z, tk = b, 1.0
+    L = (top[0] + float(l2.max()) * (top[1] - top[0])) or 1.0
+    # One column for each y, and one step length for all: a gradient step is then a product
+    # with ``keep``, and each penalty touches only the rows of the terms that have it.
+    keep, target = np.eye(len(G)) - G / L, np.ascontiguousarray(X.T @ Y.T) / L
+    rows = lambda some: slice(some.argmax(), len(some) - some[::-1].argmax()) if some.any() else slice(0)
+    ridge, sparse = rows(weights > 0), rows((l1 > 0).any(axis=0))
+    decay, limit = weights[ridge, None] * l2 / L, np.ascontiguousarray(l1.T[sparse]) / L
+    b, z, u = np.zeros((3, *target.shape))
+    shrunk, cut = np.empty_like(decay), np.empty_like(limit)
+    tk = 1.0
     for _ in range(iters):
-        u = z @ G
-        u /= -L
-        u += shrink * z
+        np.matmul(keep, z, out=u)
+        u[ridge] -= np.multiply(z[ridge], decay, out=shrunk)
         u += target
-        u -= np.clip(u, -limit, limit)
+        np.minimum(u[sparse], limit, out=cut)
+        u[sparse] -= np.maximum(cut, -limit, out=cut)
         t_new = (1 + np.sqrt(1 + 4 * tk * tk)) / 2
-        z = u - b
+        np.subtract(u, b, out=z)
         z *= (tk - 1) / t_new
         z += u
-        b, tk = u, t_new
-    return b
+        b, u, tk = u, b, t_new
+    return b.T
 
 
 def fit_forecasts(d: np.ndarray, Y: np.ndarray, fd: np.ndarray, setting: AdditiveSetting,

@@ -144,6 +144,22 @@ def test_additive_stores_with_equal_weeks_are_solved_together(monkeypatch):
             assert list(mine["Date"]) == future and np.allclose(mine["store_pred"], alone["yhat"], rtol=1e-3)
 
 
+def test_additive_solver_takes_one_product_a_step(monkeypatch):
+    """Every store has its own penalties, and its coefficients meet the conditions of the optimum."""
+    rng = np.random.default_rng(0)
+    X, Y = rng.normal(size=(60, 8)), rng.normal(size=(5, 60))
+    l1, l2 = np.zeros((5, 8)), rng.uniform(0.1, 2, 5)
+    l1[:, 2:5] = rng.uniform(1, 20, (5, 1))
+    weights = np.r_[np.zeros(5), np.ones(3)]
+    products, product = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda *a, **k: products.append(a[1].shape) or product(*a, **k))
+    b = additive._fista(X, Y, l1, l2, weights, iters=2000)
+    assert products == [(8, 5)] * 2000
+    slope = (b @ X.T - Y) @ X + l2[:, None] * weights * b
+    assert np.allclose(np.where(b != 0, slope + l1 * np.sign(b), 0), 0, atol=1e-6)
+    assert (np.abs(slope) <= l1 + 1e-6).all() and (b == 0).any()
+
+
 @pytest.fixture()
 def small_tables(spark):
     hist = spark.createDataFrame(
