@@ -72,6 +72,8 @@ def champion_selection(spark: SparkSession, data_dir: str, dates: BacktestDates
     ranking = spark.read.parquet(f"{run}/ranking")
     best = ranking.filter("champion")
     winner = best.first()
+    # The final fit reads the history several times.
+    inp.store_history(run)
     save_champion(inp, winner["model"], winner["config"], f"{run}/state")
     append_run_results(metric_records(best, winner["model"], CHAMPION, winner["config"], {}, state_path=f"{run}/state"),
                        search_id(run), data_dir)
