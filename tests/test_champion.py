@@ -43,3 +43,9 @@ def test_selection_fits_the_winner_on_a_stored_history(spark, sf0001, monkeypatc
     monkeypatch.setattr(champion, "save_champion", lambda inp, *_: fitted.extend(inp.history.inputFiles()))
     champion.champion_selection(spark, sf0001, families=())
     assert len(folders) == 1 and fitted and all(f"{folders[0].split(':')[-1]}/history" in file for file in fitted)
+
+
+def test_final_refit_searches_and_trains_on_one_stored_history(spark, sf0001, monkeypatch):
+    folders = histories(monkeypatch)
+    assert neural.network_final_refit(spark, sf0001, epochs=1).count() > 0
+    assert len(folders) == 1
