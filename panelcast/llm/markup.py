@@ -68,23 +68,26 @@ def is_aside(name: str, attributes: str) -> bool:
                                     for word in re.split(r"[^a-z0-9]+", value.lower()))
 
 
-def text_blocks(page: str) -> list[tuple[int, str]]:
-    """The text blocks outside of menus, adverts and the like, each with the part it lies in.
+def text_blocks(page: str) -> list[tuple[int, int, str]]:
+    """The text blocks outside of menus, adverts and the like: (part, element, text).
 
-    Parts are ``ARTICLE``, ``MAIN`` and ``OPEN`` (neither).  Character references
-    are decoded, white space is one space, and empty blocks are left out.
+    Parts are ``ARTICLE``, ``MAIN`` and ``OPEN`` (neither).  The outermost articles
+    of a page are numbered from 1, and so are its main parts; the open part is
+    element 0.  Character references are decoded, white space is one space, and
+    empty blocks are left out.
     """
-    blocks: list[tuple[int, str]] = []
+    blocks: list[tuple[int, int, str]] = []
     pieces: list[str] = []
     # The element that is passed over, and how many of its name are open in it.
     hidden, depth = "", 0
-    inside = {"article": 0, "main": 0}
+    inside, begun = {"article": 0, "main": 0}, {"article": 0, "main": 0}
 
     def close() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append((ARTICLE if inside["article"] else MAIN if inside["main"] else OPEN, text))
+            part = "article" if inside["article"] else "main" if inside["main"] else ""
+            blocks.append(({"article": ARTICLE, "main": MAIN}.get(part, OPEN), begun.get(part, 0), text))
 
     for text, name, closing, attributes in tokens(page):
         if hidden:
@@ -103,6 +106,7 @@ def text_blocks(page: str) -> list[tuple[int, str]]:
         if aside:
             hidden, depth = name, 1
         elif name in inside:
+            begun[name] += not closing and not inside[name]
             inside[name] = max(0, inside[name] + (-1 if closing else 1))
     close()
     return blocks

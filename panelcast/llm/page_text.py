@@ -1,14 +1,18 @@
 """Extract the main text of web pages.
 
-Markup decides where it speaks: menus, headers, footers, sidebars, adverts,
-notices, forms and comments are left out, and if a page marks its article, or
-else its main part, only that is taken.
-
-Other pages are compared with the page of the same host whose address comes
-nearest.  Their text lines are aligned by longest common subsequence, and lines
-that both have are deleted: what two pages share is the site's, not the page's.
-Pages with equal lines count as one, as they say nothing about each other.
-
+Every page is compared with the page of the same host whose address comes
+nearest.  Their text lines are aligned by longest common subsequence: what two
+pages share is the site's, and the lines that the other page lacks are the page's
+own.  Pages with equal lines count as one, as they say nothing about each other.
+
+Markup then sets the exact bounds.  Menus, headers, footers, sidebars, adverts,
+notices, forms and comments are never main text.  If a page marks its articles, or
+else its main parts, those that hold lines of its own are taken whole, so a passage
+that the other page quotes is not lost, while an article that both pages show goes.
+If none holds an own line, as on a copied page, all are taken.  A page without such
+marks keeps just its own lines.
+
+Lines are compared by their hashes; the texts themselves are shuffled once.
 Addresses are put in order by range, and only the ends of the ranges are carried
 over, so a host may hold any share of all pages.  A null or unreadable address has
 no neighbours.  A null page has an empty text.  Every row is returned, repeated
@@ -17,6 +21,7 @@ ones too.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +39,10 @@ from .text import slices
 # Memory of one alignment; larger ones are split in two.
 TABLE_BITS = 1 << 27
 ADDRESS = ["host", "path"]
-DECIDED = {"text": T.StringType(), "lines": T.ArrayType(T.StringType()), "host": T.StringType(), "path": T.StringType()}
+# The element of lines that are not main text, whatever other pages hold.
+OUTSIDE = -1
+PARSED = {"host": T.StringType(), "path": T.StringType(), "same": T.BinaryType(), "lines": T.ArrayType(T.LongType()),
+          "elements": T.ArrayType(T.IntegerType()), "texts": T.ArrayType(T.StringType())}
 
 
 def common_lines(a: list, b: list) -> list[int]:
@@ -91,29 +99,40 @@ def _aligned(a: list, b: list) -> list[int]:
     return found[::-1]
 
 
+def with_page(pages: DataFrame, schema: dict) -> tuple[T.StructType, pa.Schema]:
+    """The struct ``page`` of ``pages`` followed by the columns of ``schema``, for Spark and for Arrow."""
+    both = T.StructType([pages.schema["page"], *(T.StructField(name, kind) for name, kind in schema.items())])
+    return both, to_arrow_schema(both)
+
+
 def parsed_pages(pages: DataFrame, trust_markup: bool) -> DataFrame:
-    """Each row as ``page``, with ``text`` where markup decides, else the page's ``lines``, ``host`` and ``path``."""
+    """Each row as ``page`` with its address and text lines.
+
+    ``lines`` are hashes of the lines, and ``same`` is equal for pages of a host with
+    equal lines; it is null where there is nothing to compare.  ``elements`` has the
+    marked element of each line, 0 on pages without marks, and ``texts`` the lines
+    that can be main text.
+    """
     page = F.struct(*[c for c in pages.columns if c not in ("html", "text")])
     rows = pages.select(page.alias("page"), "url", "html")
-    schema = T.StructType([rows.schema["page"]])
-    for name, kind in DECIDED.items():
-        schema = schema.add(name, kind)
-    arrow = to_arrow_schema(schema)
+    schema, arrow = with_page(rows, PARSED)
+
+    def row(url: str | None, page: str | None) -> tuple:
+        blocks = text_blocks(page or "")
+        part = max((p for p, *_ in blocks), default=OPEN) if trust_markup else OPEN
+        elements = [0 if part == OPEN else element if p == part else OUTSIDE for p, element, _ in blocks]
+        digests = [hashlib.blake2b(text.encode(), digest_size=8).digest() for *_, text in blocks]
+        host = host_of(url)
+        same = hashlib.blake2b(b"".join(digests) + host.encode(), digest_size=16).digest() if host and blocks else None
+        return (host, url.split("://", 1)[-1].partition("/")[2] if url else None, same,
+                np.frombuffer(b"".join(digests), np.int64), elements,
+                ["" if element == OUTSIDE else text for element, (*_, text) in zip(elements, blocks)])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, _ in slices(batches, "html"):
-            new = {name: [] for name in DECIDED}
-            for url, page in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
-                blocks = text_blocks(page or "")
-                part = max((p for p, _ in blocks), default=OPEN)
-                decided = not blocks or trust_markup and part != OPEN
-                lines = [t for p, t in blocks if p == part or not trust_markup]
-                new["text"].append("\n".join(lines) if decided else None)
-                new["lines"].append(None if decided else lines)
-                new["host"].append(None if decided else host_of(url))
-                new["path"].append(None if decided else url.split("://", 1)[-1].partition("/")[2] if url else None)
+            columns = zip(*map(row, batch.column("url").to_pylist(), batch.column("html").to_pylist()))
             yield pa.record_batch([batch.column("page").cast(arrow.field("page").type),
-                                   *(pa.array(new[name], arrow.field(name).type) for name in DECIDED)], schema=arrow)
+                                   *(pa.array(c, arrow.field(name).type) for name, c in zip(PARSED, columns))], schema=arrow)
 
     return rows.mapInArrow(parse, schema)
 
@@ -140,8 +159,8 @@ def neighbours(pages: DataFrame) -> DataFrame:
 
 
 def own_lines(pages: DataFrame) -> DataFrame:
-    """(same, own): the lines of each page of (host, path, lines, same) that its neighbour lacks."""
-    distinct = stored(pages.filter("host is not null").groupBy("host", "same")
+    """(same, own): the places of the lines of each page of (host, path, lines, same) that its neighbour lacks."""
+    distinct = stored(pages.filter("same is not null").groupBy("host", "same")
                       .agg(F.min(F.struct("path", "lines")).alias("page")).select("host", "same", "page.*"), "distinct_pages")
     pairs = neighbours(distinct)
     other = distinct.select(F.col("same").alias("other"), F.col("lines").alias("other_lines"))
@@ -151,28 +170,39 @@ def own_lines(pages: DataFrame) -> DataFrame:
             own = []
             for a, b in zip(batch.column("lines").to_pylist(), batch.column("other_lines").to_pylist()):
                 gone = set(common_lines(a, b))
-                own.append("\n".join(x for i, x in enumerate(a) if i not in gone))
-            yield pa.record_batch({"same": batch.column("same"), "own": pa.array(own, pa.string())})
+                own.append([i for i in range(len(a)) if i not in gone])
+            yield pa.record_batch({"same": batch.column("same"), "own": pa.array(own, pa.list_(pa.int32()))})
 
     return distinct.join(pairs, "same").join(other, "other").select("same", "lines", "other_lines") \
-        .mapInArrow(difference, "same string, own string")
+        .mapInArrow(difference, "same binary, own array<int>")
+
+
+def main_lines(elements: list[int], texts: list[str], own: list[int] | None) -> list[str]:
+    """The main text of a page from its own lines and the marked elements they lie in."""
+    if own is not None and 0 in elements:
+        return [texts[i] for i in own]
+    found = {elements[i] for i in own or ()} - {OUTSIDE}
+    return [text for element, text in zip(elements, texts) if element != OUTSIDE and (not found or element in found)]
 
 
 def main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """``pages`` with ``text`` in place of ``html``; other columns stay.
 
-    Without ``trust_markup`` the marks of articles and main parts are ignored and
-    all pages are compared.
+    Without ``trust_markup`` the marks of articles and main parts are ignored.
     """
-    parsed = stored(parsed_pages(pages, trust_markup), "parsed_pages")
-    undecided = parsed.filter("lines is not null")
-    decided = parsed.filter("lines is null").select("page.*", "text")
-    if undecided.isEmpty():
-        return decided
-    undecided = undecided.withColumn("same", F.sha2(F.to_json(F.struct("host", "lines")), 256))
-    own = stored(own_lines(undecided), "own_lines")
-    text = F.coalesce("own", F.array_join("lines", "\n")).alias("text")
-    return decided.unionByName(undecided.join(own, "same", "left").select("page.*", text))
+    parsed = parsed_pages(pages, trust_markup)
+    own = stored(own_lines(parsed.select("host", "path", "same", "lines")), "own_lines")
+    schema, arrow = with_page(parsed, {"text": T.StringType()})
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("elements", "texts", "own"))
+            texts = ["\n".join(main_lines(*row)) for row in zip(*columns)]
+            yield pa.record_batch([batch.column("page").cast(arrow.field("page").type), pa.array(texts, pa.string())], schema=arrow)
+
+    # The few places of own lines are looked up, so the pages' texts need no sorting.
+    return parsed.select("same", "page", "elements", "texts").join(own.hint("shuffle_hash"), "same", "left") \
+        .select("page", "elements", "texts", "own").mapInArrow(choose, schema).select("page.*", "text")
 
 
 def web_page_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,16 @@ def test_unmarked_pages_lose_the_lines_of_their_neighbour(spark):
     assert got == {i: (text, f"kept {i}", i) for i, text in want.items()}
 
 
+def test_marked_pages_are_compared_too(spark):
+    article = lambda *lines: "<article>" + "".join(f"<p>{x}</p>" for x in lines) + "</article>"
+    rows = [(1, "http://h/a/1", article("one", "quoted") + "<p>Site" + article("Most read", "storm")),
+            (2, "http://h/a/2", article("two", "quoted") + "<p>Site" + article("Most read", "storm")),
+            (3, "http://g/1", article("copied") + "<p>page 1"), (4, "http://g/2", article("copied") + "<p>page 2"),
+            (5, None, article("alone") + article("too"))]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {1: "one\nquoted", 2: "two\nquoted", 3: "copied", 4: "copied", 5: "alone\ntoo"}
+
+
 def test_neighbours_reach_over_range_ends(spark):
     rows = [("h" if i < 60 else "g", f"{i:03}", f"k{i:03}", ["x"]) for i in range(80)]
     got = {r.same: r.other for r in page_text.neighbours(spark.createDataFrame(rows, "host string, path string, same string, lines array<string>")).collect()}
