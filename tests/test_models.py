@@ -101,6 +101,18 @@ def test_many_partitions_learn_as_well_as_one(spark):
     assert reached < loss(x[held, :39]) and reached < 1.1 * loss(net.forward(alone, x[held])[0])
 
 
+def test_networks_side_by_side_learn_what_they_learn_alone(spark, monkeypatch):
+    monkeypatch.setattr(neural, "SLICE", 1000)
+    rng = np.random.default_rng(7)
+    rows = pd.DataFrame({"i": range(90), "x": list(rng.random((90, 52))), "y": list(rng.random((90, 39))), "w": [[1.0] * 39] * 90})
+    windows = spark.createDataFrame(rows, "i int, x array<double>, y array<double>, w array<double>").repartitionByRange(3, "i")
+    nets = [neural.NBeats(1, 16, 2, 4), neural.DLinear(7), neural.NBeats(2, 8, 1, 4)]
+    for net, got in zip(nets, neural.train_side_by_side(windows, nets, epochs=3, batch_size=32)):
+        alone = neural.train_global(windows, net, epochs=3, batch_size=32)
+        assert len(got.losses) == 3 and got.losses == pytest.approx(alone.losses)
+        assert all(np.allclose(got.params[k], alone.params[k]) for k in net.init(42))
+
+
 def test_additive_recovers_planted_store():
     dates = [D("2010-02-05") + dt.timedelta(weeks=i) for i in range(143)]
     days = np.array([(d - D("1970-01-01")).days for d in dates], dtype=float)
