@@ -20,6 +20,7 @@ from ..operators.holidays import lead_windows
 from ..operators.splits import dev_train, dev_valid
 from ..operators.metrics import wmae_expr
 from ..session import new_run_dir
+from ..sources.history import clean_history
 from ..sources.sinks import append_run_results, materialize, metric_records, search_id, write_table
 from ..spec import CELL_KEY, DEFAULT_DATES, BacktestDates
 from .common import Inputs
@@ -107,7 +108,9 @@ def store_additive_components(spark: SparkSession, data_dir: str,
     """Trend, yearly and holiday parts of each store's forecast for the 39 weeks
     after the history ends, fitted on all clean history."""
     inp = Inputs(spark, data_dir, dates)
-    fc = store_forecasts(inp, inp.history, fridays(dates.score_start, dates.score_end), [setting])
+    # Only store totals are needed, so the rows of a series need not be brought together.
+    history = clean_history(inp.raw_sales, partition=False)
+    fc = store_forecasts(inp, history, fridays(dates.score_start, dates.score_end), [setting])
     return fc.select("Store", "Date", "trend", "yearly", "holiday", "store_pred")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast.models import additive, neural, trees
 from panelcast.models.features import FEATURE_COLS, feature_columns, fit_feature_state, transform
 from panelcast.operators.naive import seasonal_naive
+from panelcast.plans import additive as store_plans
 from panelcast.sources.tables import HOLIDAY_WEEKS, STORE_INFO, STORE_WEEKS
 
 D = dt.date.fromisoformat
@@ -113,6 +114,11 @@ def test_networks_side_by_side_learn_what_they_learn_alone(spark, monkeypatch):
         assert all(np.allclose(got.params[k], alone.params[k]) for k in net.init(42))
 
 
+def test_store_components_do_not_shuffle_by_series(spark, sf0001):
+    plan = store_plans.store_additive_components(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_additive_recovers_planted_store():
     dates = [D("2010-02-05") + dt.timedelta(weeks=i) for i in range(143)]
     days = np.array([(d - D("1970-01-01")).days for d in dates], dtype=float)
