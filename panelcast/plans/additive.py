@@ -86,11 +86,13 @@ def best_setting(scores: DataFrame, settings=SEARCH_GRID) -> AdditiveSetting:
 
 
 def store_additive_year_back(spark: SparkSession, data_dir: str,
-                             dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
-    """Validation rows allocated from the best setting's store forecasts."""
-    inp = Inputs(spark, data_dir, dates)
+                             dates: BacktestDates = DEFAULT_DATES, inp: Inputs | None = None) -> DataFrame:
+    """Validation rows allocated from the best setting's store forecasts.
+
+    ``inp`` are tables whose history is stored, if the caller has them.
+    """
     run = new_run_dir(spark, "store_additive_year_back")
-    inp.store_history(run)
+    inp = inp or Inputs.with_stored_history(spark, data_dir, dates, run)
     scores, pred = year_back_search(inp, run)
     for s in SEARCH_GRID:
         append_run_results(metric_records(scores.filter(F.col("setting") == s.name), MODEL,

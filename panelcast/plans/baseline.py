@@ -52,12 +52,13 @@ def year_back_predictions(inp: Inputs) -> DataFrame:
 
 
 def seasonal_naive_year_back(spark: SparkSession, data_dir: str,
-                             dates: BacktestDates = DEFAULT_DATES) -> DataFrame:
+                             dates: BacktestDates = DEFAULT_DATES, inp: Inputs | None = None) -> DataFrame:
     """Year-back WMAE of the baseline: n_valid, wmae, real_lag_share.
 
     The one-row score is written, then appended to the run-results table.
+    ``inp`` are the opened tables, if the caller has them.
     """
-    pred = year_back_predictions(Inputs(spark, data_dir, dates))
+    pred = year_back_predictions(inp or Inputs(spark, data_dir, dates))
     score = pred.agg(
         F.count(F.lit(1)).alias("n_valid"),
         wmae_expr("y", "p", "w").alias("wmae"),

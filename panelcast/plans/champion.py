@@ -64,16 +64,15 @@ def champion_selection(spark: SparkSession, data_dir: str, dates: BacktestDates
 
     ``families`` are searched now; the others count with their newest logged score.
     """
-    inp = Inputs(spark, data_dir, dates)
-    for family in families:
-        SEARCHES[family](spark, data_dir, dates=dates)
     run = new_run_dir(spark, "champion_selection")
+    # The quick searches and the final fit all read the history, several times each.
+    inp = Inputs.with_stored_history(spark, data_dir, dates, run)
+    for family in families:
+        SEARCHES[family](spark, data_dir, dates=dates, **({"inp": inp} if family in QUICK else {}))
     write_table(ranked_families(spark, data_dir), f"{run}/ranking")
     ranking = spark.read.parquet(f"{run}/ranking")
     best = ranking.filter("champion")
     winner = best.first()
-    # The final fit reads the history several times.
-    inp.store_history(run)
     save_champion(inp, winner["model"], winner["config"], f"{run}/state")
     append_run_results(metric_records(best, winner["model"], CHAMPION, winner["config"], {}, state_path=f"{run}/state"),
                        search_id(run), data_dir)

@@ -45,6 +45,14 @@ def test_selection_fits_the_winner_on_a_stored_history(spark, sf0001, monkeypatc
     assert len(folders) == 1 and fitted and all(f"{folders[0].split(':')[-1]}/history" in file for file in fitted)
 
 
+def test_searches_and_selection_share_one_stored_history(spark, sf0001, monkeypatch):
+    folders = histories(monkeypatch)
+    monkeypatch.setattr(champion, "save_champion", lambda *_: None)
+    monkeypatch.setattr(neural.decomposition_kernel_search, "__defaults__", ((7,), 1, *neural.decomposition_kernel_search.__defaults__[2:]))
+    assert champion.champion_selection(spark, sf0001).filter("champion").count() == 1
+    assert len(folders) == 1
+
+
 def test_final_refit_searches_and_trains_on_one_stored_history(spark, sf0001, monkeypatch):
     folders = histories(monkeypatch)
     assert neural.network_final_refit(spark, sf0001, epochs=1).count() > 0
