@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from panelcast.models.attention import PatchAttention
-from panelcast.models.neural import train_global
+from panelcast.models.attention import BLOCK, PatchAttention
+from panelcast.models.neural import forecast_fn, train_global
 from panelcast.plans.common import Inputs
 from panelcast.plans.series import grid_values, patch_contexts, patch_windows
 
@@ -40,6 +42,36 @@ def test_patch_attention_gradients_every_tensor():
             assert math.isclose(num, grads[k][idx], rel_tol=1e-4, abs_tol=1e-7), (k, num)
 
 
+def test_large_batches_add_up_single_windows():
+    net = PatchAttention(patch_len=4, stride=2, hidden=8, n_heads=2, n_layers=2, input_len=12, horizon=3)
+    rng = np.random.default_rng(3)
+    p = net.init(1)
+    x, g = rng.normal(size=(2 * BLOCK + 5, 12)), rng.normal(size=(2 * BLOCK + 5, 3))
+    pred, cache = net.forward(p, x)
+    grads = net.backward(p, cache, g)
+    singles = [net.forward(p, x[i:i + 1]) for i in range(len(x))]
+    assert np.allclose(pred, np.concatenate([one for one, _ in singles]))
+    parts = [net.backward(p, c, g[i:i + 1]) for i, (_, c) in enumerate(singles)]
+    for k in p:
+        assert np.allclose(grads[k], sum(part[k] for part in parts)), k
+
+
+def test_forecast_holds_few_series_at_a_time():
+    class Recorder:
+        sizes = []
+
+        def forward(self, p, x):
+            self.sizes.append(len(x))
+            return x[:, :1] + p["b"], None
+
+    n = 1000
+    series = pd.DataFrame({"Store": range(n), "Dept": 1, "scale": 2.0, "context": [[float(i)] for i in range(n)]})
+    weights = SimpleNamespace(value=np.ones(1))
+    out = pd.concat(forecast_fn(Recorder(), weights, ["b"], [(1,)])(iter([series])))
+    assert [v[0] for v in out["fc"]] == [2.0 * (i + 1) for i in range(n)]
+    assert sum(Recorder.sizes) == n and max(Recorder.sizes) <= 256
+
+
 def test_patches_repeat_the_last_value():
     net = PatchAttention(patch_len=4, stride=2, hidden=4, n_heads=1, input_len=8, horizon=2)
     x = np.arange(1.0, 9.0)[None, :]
